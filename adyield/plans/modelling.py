@@ -149,16 +149,25 @@ def spend_glm_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _events_feature_rows(spark, tables_dir) -> DataFrame:
-    rows = feature_extract(spark, tables_dir)
-    return rows.withColumns(
+def model_inputs(feature_rows: DataFrame) -> DataFrame:
+    """Feature-extract rows with (cpa, visits, applications) as doubles, NULL/NaN as 99999."""
+    return feature_rows.withColumns(
         {c: fill_missing(F.col(c).cast("double")) for c in ("cpa", "visits", "applications")}
     )
 
 
+def _events_feature_rows(spark, tables_dir) -> DataFrame:
+    return model_inputs(feature_extract(spark, tables_dir))
+
+
+def glm_holdout_on_features(feature_rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Least squares of applications on (cpa, visits) over feature-extract rows, split by ad."""
+    return least_squares_holdout(model_inputs(feature_rows), "applications", ["cpa", "visits"], seed)
+
+
 def glm_on_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: roll up raw events, split by ad, fit and gate least squares."""
-    return least_squares_holdout(_events_feature_rows(spark, tables_dir), "applications", ["cpa", "visits"])
+    return glm_holdout_on_features(feature_extract(spark, tables_dir))
 
 
 # Per-ad totals from the raw log have a long tail (one ad may hold a tenth of
