@@ -85,15 +85,20 @@ def rollup_ad_events(kept: DataFrame) -> DataFrame:
     )
 
 
-def feature_rows_from_totals(ad_totals: DataFrame, groups: DataFrame) -> DataFrame:
+def valid_cpa(c: str = "cpa") -> F.Column:
+    """cpa is defined and not 0: neither NULL (no applications or no cost), 0 nor NaN."""
+    x = F.col(c)
+    return x.isNotNull() & (x != 0) & ~F.isnan(x)
+
+
+def joined_feature_rows(ad_totals: DataFrame, groups: DataFrame) -> DataFrame:
     """Joins per-ad totals to listing groups and derives age, spend and cpa.
 
-    An ad with several occupation codes yields one full row per code. Rows
-    whose cpa is NULL (no applications, no cost), 0 or NaN are dropped.
+    An ad with several occupation codes yields one full row per code. No row
+    is dropped here; see ``valid_cpa``.
     """
     joined = ad_totals.join(groups, list(AD_KEY), "inner")
-    cpa = cost_per_application("billable_cost", "applications")
-    rows = joined.select(
+    return joined.select(
         "jobid",
         "clientid",
         "onetcode",
@@ -106,9 +111,13 @@ def feature_rows_from_totals(ad_totals: DataFrame, groups: DataFrame) -> DataFra
         "applications",
         ((F.col("latest_epoch") - F.col("created_epoch")) / F.lit(SECONDS_PER_DAY)).alias("age"),
         (F.col("billable_cost").cast("double") / F.lit(COST_SCALE)).alias("spend"),
-        cpa.alias("cpa"),
+        cost_per_application("billable_cost", "applications").alias("cpa"),
     )
-    return rows.filter(F.col("cpa").isNotNull() & (F.col("cpa") != 0) & ~F.isnan("cpa"))
+
+
+def feature_rows_from_totals(ad_totals: DataFrame, groups: DataFrame) -> DataFrame:
+    """Feature rows of ads with a valid cpa."""
+    return joined_feature_rows(ad_totals, groups).filter(valid_cpa())
 
 
 def ad_feature_extract(events: DataFrame, listings: DataFrame) -> DataFrame:
