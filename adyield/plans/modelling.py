@@ -453,7 +453,7 @@ def forest_search(
     num_trees: Sequence[int] | None = None,
     num_folds: int = 3,
     seed: int = SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ):
     df = _forest_search_table(spark, tables_dir, num_folds, seed)
     est = models.forest_classifier("applications", seed=seed)
@@ -483,3 +483,65 @@ def forest_tree_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "feature_set bigint, max_bins bigint, num_trees bigint, mean_rmse double, rank bigint"
     )
+
+
+# The optional axes of the least-squares search: family and link, L2 penalty,
+# iteration cap, over the ad-extract feature sets.
+FAMILY_LINKS = (
+    ("gaussian", "identity"),
+    ("gaussian", "log"),
+    ("poisson", "log"),
+    ("poisson", "identity"),
+    ("gamma", "log"),
+    ("gamma", "identity"),
+)
+FAMILY_REG_PARAMS = (0.0, 0.025, 0.05, 0.075, 0.1, 0.2, 0.3)
+FAMILY_MAX_ITERS = (5, 10, 1)
+
+
+def glm_family_search(
+    spark: SparkSession, tables_dir: str, num_folds: int = 4, seed: int = SEED
+) -> DataFrame:
+    """Cross-validated GLMs over family/link, penalty, iteration cap and feature set.
+
+    One row per candidate: ``family, link, reg_param, max_iter, feature_set,
+    mean_rmse, rank``. A candidate that cannot be fitted on some fold (for
+    example an identity link that drives a Poisson mean below zero) keeps a
+    NULL ``mean_rmse`` and rank.
+    """
+    df = prepared_ad_extract(
+        read_table(spark, tables_dir, "ad_extract"), ("cpa", "age", "visits", "applications", "num_sources")
+    )
+    df = prepare.index_categories(df, {"state": "indexed_location", "city": "indexed_city"})
+    df = _with_folds(_with_sets(df, AD_GLM_FEATURE_SETS), num_folds, seed)
+    est = models.glm("applications")
+    candidates = [
+        (fam, link, reg, it, k)
+        for fam, link in FAMILY_LINKS
+        for reg in FAMILY_REG_PARAMS
+        for it in FAMILY_MAX_ITERS
+        for k in AD_GLM_FEATURE_SETS
+    ]
+    maps = [
+        {
+            est.family: fam,
+            est.link: link,
+            est.regParam: reg,
+            est.maxIter: it,
+            est.featuresCol: f"features{k}",
+        }
+        for fam, link, reg, it, k in candidates
+    ]
+    scores = tuning.cross_validated_rmse(
+        df, est, maps, "applications", "_fold", num_folds, tolerate_failures=True
+    )
+    ranks = tuning.rank_lowest(scores)
+    rows = [
+        (fam, link, float(reg), it, k, None if s != s else s, r)
+        for (fam, link, reg, it, k), s, r in zip(candidates, scores, ranks)
+    ]
+    return spark.createDataFrame(
+        rows,
+        "family string, link string, reg_param double, max_iter bigint, feature_set bigint, "
+        "mean_rmse double, rank bigint",
+    )

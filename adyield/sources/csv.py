@@ -32,8 +32,18 @@ def read_csv_positional(spark: SparkSession, path: str, names: Sequence[str] | N
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
-    """Writes ``df`` as a CSV folder, columns in frame order; fails if ``path`` exists."""
+    """Writes ``df`` as a CSV folder, columns in frame order; fails if ``path`` exists.
+
+    Blanks around values are kept, so text reads back exactly; NULL is
+    written as an empty field and '' as a quoted empty string.
+    """
     vectors = [f.name for f in df.schema.fields if isinstance(f.dataType, VectorUDT)]
     if vectors:
         raise ValueError(f"CSV cannot hold vector columns: {vectors}")
-    df.write.mode(mode).option("header", header).csv(path)
+    (
+        df.write.mode(mode)
+        .option("header", header)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
