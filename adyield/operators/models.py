@@ -98,3 +98,28 @@ def linear_prediction(intercept: float, coefficients: Mapping[str, float]) -> Co
 
 def coefficient_map(model, names: Sequence[str]) -> dict[str, float]:
     return {n: float(v) for n, v in zip(names, model.coefficients.toArray())}
+
+
+_INVERSE_LINKS = {
+    "identity": lambda eta: eta,
+    "log": F.exp,
+    "inverse": lambda eta: F.lit(1.0) / eta,
+    "sqrt": lambda eta: eta * eta,
+}
+
+
+def glm_prediction(model, feature_columns) -> Column | None:
+    """A fitted GLM's prediction as a column expression over the raw feature
+    columns (the vector's inputs, in order); None when the link is not one of
+    identity, log, inverse or sqrt."""
+    link = model.getOrDefault("link") if model.isDefined("link") else None
+    if link is None:
+        family = model.getOrDefault("family")
+        link = {"gaussian": "identity", "poisson": "log", "gamma": "inverse"}.get(family)
+    inverse = _INVERSE_LINKS.get(link)
+    if inverse is None:
+        return None
+    eta = F.lit(float(model.intercept))
+    for name, coef in zip(feature_columns, model.coefficients.toArray()):
+        eta = eta + F.lit(float(coef)) * F.col(name)
+    return inverse(eta)

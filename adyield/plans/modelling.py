@@ -388,6 +388,10 @@ def _with_sets(df: DataFrame, sets: Mapping[int, Sequence[str]]) -> DataFrame:
     return models.assemble_feature_sets(df, {f"features{k}": v for k, v in sets.items()})
 
 
+def _set_columns(sets: Mapping[int, Sequence[str]]) -> dict[str, Sequence[str]]:
+    return {f"features{k}": v for k, v in sets.items()}
+
+
 def _with_folds(df: DataFrame, num_folds: int, seed: int) -> DataFrame:
     return df.withColumn("_fold", prepare.keyed_fold(AD_KEY, num_folds, seed))
 
@@ -397,7 +401,9 @@ def _spend_search(spark, tables_dir, num_folds=3, seed=SEED):
     est = models.least_squares("applications")
     candidates = [(k, r) for k in SPEND_FEATURE_SETS for r in REG_PARAMS]
     maps = [{est.featuresCol: f"features{k}", est.regParam: r} for k, r in candidates]
-    scores = tuning.cross_validated_rmse(df, est, maps, "applications", "_fold", num_folds)
+    scores = tuning.cross_validated_rmse(
+        df, est, maps, "applications", "_fold", num_folds, feature_columns=_set_columns(SPEND_FEATURE_SETS)
+    )
     return df, est, candidates, maps, scores
 
 
@@ -432,7 +438,9 @@ def glm_feature_search(spark: SparkSession, tables_dir: str, num_folds: int = 4,
     df = _with_folds(_with_sets(df, AD_GLM_FEATURE_SETS), num_folds, seed)
     est = models.least_squares("applications")
     maps = [{est.featuresCol: f"features{k}"} for k in AD_GLM_FEATURE_SETS]
-    scores = tuning.cross_validated_rmse(df, est, maps, "applications", "_fold", num_folds)
+    scores = tuning.cross_validated_rmse(
+        df, est, maps, "applications", "_fold", num_folds, feature_columns=_set_columns(AD_GLM_FEATURE_SETS)
+    )
     ranks = tuning.rank_lowest(scores)
     rows = [(k, s, r) for k, s, r in zip(AD_GLM_FEATURE_SETS, scores, ranks)]
     return spark.createDataFrame(rows, "feature_set bigint, mean_rmse double, rank bigint")
@@ -453,7 +461,7 @@ def forest_search(
     num_trees: Sequence[int] | None = None,
     num_folds: int = 3,
     seed: int = SEED,
-    parallelism: int = 8,
+    parallelism: int = 16,
 ):
     df = _forest_search_table(spark, tables_dir, num_folds, seed)
     est = models.forest_classifier("applications", seed=seed)
@@ -522,19 +530,25 @@ def glm_family_search(
         for it in FAMILY_MAX_ITERS
         for k in AD_GLM_FEATURE_SETS
     ]
-    maps = [
-        {
-            est.family: fam,
-            est.link: link,
-            est.regParam: reg,
-            est.maxIter: it,
-            est.featuresCol: f"features{k}",
-        }
-        for fam, link, reg, it, k in candidates
-    ]
-    scores = tuning.cross_validated_rmse(
-        df, est, maps, "applications", "_fold", num_folds, tolerate_failures=True
+    # Gaussian with identity link is solved directly, without iterations, so
+    # candidates differing only in the iteration cap are one fit.
+    def fit_key(c):
+        fam, link, reg, it, k = c
+        return (fam, link, reg, None if (fam, link) == ("gaussian", "identity") else it, k)
+
+    distinct = sorted({fit_key(c) for c in candidates}, key=str)
+    maps = []
+    for fam, link, reg, it, k in distinct:
+        m = {est.family: fam, est.link: link, est.regParam: reg, est.featuresCol: f"features{k}"}
+        if it is not None:
+            m[est.maxIter] = it
+        maps.append(m)
+    fitted = tuning.cross_validated_rmse(
+        df, est, maps, "applications", "_fold", num_folds, tolerate_failures=True,
+        feature_columns=_set_columns(AD_GLM_FEATURE_SETS),
     )
+    by_key = dict(zip(distinct, fitted))
+    scores = [by_key[fit_key(c)] for c in candidates]
     ranks = tuning.rank_lowest(scores)
     rows = [
         (fam, link, float(reg), it, k, None if s != s else s, r)
