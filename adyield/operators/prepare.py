@@ -175,6 +175,41 @@ def label_classes(df: DataFrame, label: str) -> int:
     return int(top) + 1 if top is not None else 1
 
 
+class CountClasses:
+    """Application counts as classifier classes, numbered by increasing value.
+
+    A forest over count classes only needs the counts that occur: classes
+    that never occur add nothing to any impurity or vote, and numbering the
+    occurring counts in increasing order keeps every argmax tie resolved the
+    same way. So the trees equal those of a classifier with one class per
+    integer from 0 to the largest count, while histograms and leaf vectors
+    grow with the number of distinct counts instead of the largest count.
+    """
+
+    CODE = "_class"
+
+    def __init__(self, df: DataFrame, label: str):
+        self.label = label
+        self.values = sorted(float(r[0]) for r in df.select(label).distinct().collect())
+        self.codes = df.sparkSession.createDataFrame(
+            [(v, float(i)) for i, v in enumerate(self.values)], f"`{label}` double, {self.CODE} double"
+        )
+
+    @property
+    def num_classes(self) -> int:
+        return max(len(self.values), 1)
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Adds the nominal class code; the code table has one row per distinct count."""
+        coded = df.join(F.broadcast(self.codes), self.label)
+        return as_class_label(coded, self.CODE, self.num_classes)
+
+    def decode(self, code) -> F.Column:
+        """The count a class code stands for."""
+        values = F.array(*[F.lit(v) for v in self.values])
+        return F.element_at(values, code.cast("int") + F.lit(1))
+
+
 def as_class_label(df: DataFrame, label: str, classes: int) -> DataFrame:
     """Marks a count label as nominal with ``classes`` values for Spark ML classifiers."""
     meta = {"ml_attr": {"type": "nominal", "num_vals": int(classes), "name": label}}

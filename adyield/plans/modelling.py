@@ -112,16 +112,18 @@ def forest_holdout_on(
 ) -> DataFrame:
     """Random-forest classifier on a keyed ~70/30 split, unrounded and unclamped.
 
-    ``max_memory_mb`` bounds the split histograms a task holds at once; it
-    changes how many nodes are split per pass, not the trees.
+    ``classes`` reports the largest count plus one; the forest itself is
+    trained on the distinct counts (see ``CountClasses``), which gives the
+    same trees. ``max_memory_mb`` bounds the split histograms a task holds.
     """
     spark = df.sparkSession
     classes = prepare.label_classes(df, label)
-    data = _persist(prepare.as_class_label(models.assemble(df, features), label, classes))
+    counts = prepare.CountClasses(df, label)
+    data = _persist(counts.encode(models.assemble(df, features)))
     try:
         train, test = prepare.split_by_key(data, AD_KEY, seed)
-        model = models.forest_classifier(label, seed=seed, max_memory_mb=max_memory_mb).fit(train)
-        pred = model.transform(test)
+        est = models.forest_classifier(counts.CODE, seed=seed, max_memory_mb=max_memory_mb)
+        pred = est.fit(train).transform(test).withColumn("prediction", counts.decode(F.col("prediction")))
         return _holdout_row(
             spark, train.count(), evaluate.regression_metrics(pred, label), min_r2, {"classes": classes}
         )
@@ -170,33 +172,29 @@ def glm_on_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return glm_holdout_on_features(feature_extract(spark, tables_dir))
 
 
-# Per-ad totals from the raw log have a long tail (one ad may hold a tenth of
-# all applications), so the class count and each node's histogram grow with
-# the largest ad; a small per-task budget keeps concurrent tasks within memory.
-EVENTS_FOREST_MEMORY_MB = 128
-
-
 def forest_on_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: roll up raw events, split by ad, fit and gate the forest.
 
     Returns ``train_rows, test_rows, classes, rmse, mse, mae, r2, passed``.
+    Per-ad totals from the raw log have a long tail (one ad may hold a tenth
+    of all applications); training on the distinct counts keeps the forest's
+    size independent of the largest one.
     """
-    return forest_holdout_on(
-        _events_feature_rows(spark, tables_dir), max_memory_mb=EVENTS_FOREST_MEMORY_MB
-    )
+    return forest_holdout_on(_events_feature_rows(spark, tables_dir))
 
 
 def model_comparison(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Least squares (clamped) and the forest (unclamped) on one shared split."""
     df = prepared_ad_extract(read_table(spark, tables_dir, "ad_extract"))
-    classes = prepare.label_classes(df, "applications")
-    data = _persist(prepare.as_class_label(models.assemble(df, ["cpa", "visits"]), "applications", classes))
+    counts = prepare.CountClasses(df, "applications")
+    data = _persist(counts.encode(models.assemble(df, ["cpa", "visits"])))
     try:
         train, test = prepare.split_by_key(data, AD_KEY, seed)
         glm = models.least_squares("applications").fit(train)
-        forest = models.forest_classifier("applications", seed=seed).fit(train)
+        forest = models.forest_classifier(counts.CODE, seed=seed).fit(train)
         scored = glm.transform(test).withColumn("prediction", clamp_count("prediction"))
-        scored = forest.copy({forest.getParam("predictionCol"): "forest_prediction"}).transform(scored)
+        scored = forest.copy({forest.getParam("predictionCol"): "_forest_code"}).transform(scored)
+        scored = scored.withColumn("forest_prediction", counts.decode(F.col("_forest_code")))
         err_g = F.col("applications") - F.col("prediction")
         err_f = F.col("applications") - F.col("forest_prediction")
         m = scored.agg(
@@ -248,10 +246,12 @@ def glm_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forest_scoring(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Batch forecast: the forest fitted on all rows scores every row."""
     df = prepared_ad_extract(read_table(spark, tables_dir, "ad_extract"))
-    classes = prepare.label_classes(df, "applications")
-    data = prepare.as_class_label(models.assemble(df, ["cpa", "visits"]), "applications", classes)
-    model = models.forest_classifier("applications", seed=seed).fit(data)
-    return model.transform(data).select("jobid", "clientid", "onetcode", "applications", "prediction")
+    counts = prepare.CountClasses(df, "applications")
+    data = _persist(counts.encode(models.assemble(df, ["cpa", "visits"])))
+    model = models.forest_classifier(counts.CODE, seed=seed).fit(data)
+    return model.transform(data).select(
+        "jobid", "clientid", "onetcode", "applications", counts.decode(F.col("prediction")).alias("prediction")
+    )
 
 
 def _spend_numbers(spark, tables_dir) -> DataFrame:
@@ -450,9 +450,9 @@ def _forest_search_table(spark, tables_dir, num_folds, seed):
     df = prepared_ad_extract(read_table(spark, tables_dir, "ad_extract"), ("cpa", "visits", "applications", "age", "num_sources"))
     df = df.withColumn("onet_detail", onet_detail("onetcode"))
     df = prepare.index_categories(df, {"state": "indexed_location", "onet_detail": "indexed_onet"})
-    classes = prepare.label_classes(df, "applications")
-    df = prepare.as_class_label(_with_sets(df, FOREST_FEATURE_SETS), "applications", classes)
-    return _with_folds(df, num_folds, seed)
+    counts = prepare.CountClasses(df, "applications")
+    df = counts.encode(_with_sets(df, FOREST_FEATURE_SETS))
+    return _with_folds(df, num_folds, seed), counts
 
 
 def forest_search(
@@ -463,8 +463,8 @@ def forest_search(
     seed: int = SEED,
     parallelism: int = 16,
 ):
-    df = _forest_search_table(spark, tables_dir, num_folds, seed)
-    est = models.forest_classifier("applications", seed=seed)
+    df, counts = _forest_search_table(spark, tables_dir, num_folds, seed)
+    est = models.forest_classifier(counts.CODE, seed=seed)
     trees = list(num_trees) if num_trees else [None]
     candidates = [(k, b, t) for k in FOREST_FEATURE_SETS for b in FOREST_MAX_BINS for t in trees]
     maps = []
@@ -473,7 +473,9 @@ def forest_search(
         if t is not None:
             m[est.numTrees] = t
         maps.append(m)
-    scores = tuning.cross_validated_rmse(df, est, maps, "applications", "_fold", num_folds, parallelism)
+    scores = tuning.cross_validated_rmse(
+        df, est, maps, "applications", "_fold", num_folds, parallelism, decode=counts.decode
+    )
     return candidates, scores, tuning.rank_lowest(scores)
 
 
