@@ -14,12 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import (
-    bucket_hash,
-    fill_missing,
-    onet_detail,
-    to_double,
-)
+from adyield.functions.columns import bucket_hash, fill_missing, to_double
 
 HASH_RANGE = 10000
 
@@ -123,10 +118,6 @@ def index_categories(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return apply_index(df, dictionary, mapping)
 
 
-def with_onet_detail(df: DataFrame, col: str = "onetcode", out: str = "onet_detail") -> DataFrame:
-    return df.withColumn(out, onet_detail(col))
-
-
 def source_terms(df: DataFrame, keys: Sequence[str], col: str = "source") -> DataFrame:
     """Lower-cased white-space-separated terms per row with their counts.
 
@@ -187,6 +178,8 @@ class CountClasses:
     """
 
     CODE = "_class"
+    # Above this many distinct counts the code table is joined without a broadcast hint.
+    BROADCAST_MAX_ROWS = 100_000
 
     def __init__(self, df: DataFrame, label: str):
         self.label = label
@@ -201,7 +194,8 @@ class CountClasses:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Adds the nominal class code; the code table has one row per distinct count."""
-        coded = df.join(F.broadcast(self.codes), self.label)
+        codes = self.codes if len(self.values) > self.BROADCAST_MAX_ROWS else F.broadcast(self.codes)
+        coded = df.join(codes, self.label)
         return as_class_label(coded, self.CODE, self.num_classes)
 
     def decode(self, code) -> F.Column:

@@ -400,7 +400,9 @@ def _spend_search(spark, tables_dir, num_folds=3, seed=SEED):
     df = _with_folds(_with_sets(prepared_spend_extract(read_table(spark, tables_dir, "spend_extract")), SPEND_FEATURE_SETS), num_folds, seed)
     est = models.least_squares("applications")
     candidates = [(k, r) for k in SPEND_FEATURE_SETS for r in REG_PARAMS]
-    maps = [{est.featuresCol: f"features{k}", est.regParam: r} for k, r in candidates]
+    maps = tuning.param_grid(
+        est, {"featuresCol": [f"features{k}" for k in SPEND_FEATURE_SETS], "regParam": list(REG_PARAMS)}
+    )
     scores = tuning.cross_validated_rmse(
         df, est, maps, "applications", "_fold", num_folds, feature_columns=_set_columns(SPEND_FEATURE_SETS)
     )

@@ -25,8 +25,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
-
-
-def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read an extract whose columns are all text; no type is inferred."""
-    return read_table(spark, tables_dir, name)

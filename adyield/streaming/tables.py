@@ -10,7 +10,6 @@ same table.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +89,3 @@ def upsert(
     old = read_buckets(spark, path, touched)
     write_buckets(replace_keys(old, rows.select(*keys), rows, keys), path)
     return touched
-
-
-def state_path(root: str, name: str) -> str:
-    return os.path.join(root, name)

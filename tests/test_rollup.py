@@ -6,6 +6,7 @@ import pytest
 
 from adyield.operators import rollup
 from adyield.plans import features, features_sql, reports, reports_sql
+from adyield.sources.csv import read_csv_header
 from adyield.sources.schemas import AD_EVENTS, JOB_LISTINGS
 from compare import duck, rows_match
 
@@ -128,7 +129,7 @@ def test_job_matches_reference_sql(spark, request, folder, module, sql_module, n
 def test_extract_csv_round_trip(spark, sf0001, tmp_path):
     out = str(tmp_path / "extract")
     rows = features.ad_feature_extract(spark, sf0001, output_dir=out)
-    back = spark.read.option("header", True).csv(out)
+    back = read_csv_header(spark, out)
     assert back.columns == rows.columns
     as_text = [tuple(None if v is None or v == "" else str(v) for v in r) for r in rows.collect()]
     read = [tuple(None if v is None or v == "" else v for v in r) for r in back.collect()]
