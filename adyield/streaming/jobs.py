@@ -210,6 +210,16 @@ def _totals_columns(state: DataFrame) -> DataFrame:
     )
 
 
+AD_KEY = ["jobid", "clientid"]
+
+
+def write_listing_groups(listings: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Collapses the listing feed per ad and code into a table bucketed by ad,
+    so each micro-batch reads only the buckets of the ads it changed."""
+    groups = collapse_listings(listings, ("state", "city"))
+    groups.withColumn(tables.BUCKET, tables.bucket_of(AD_KEY, buckets)).write.partitionBy(tables.BUCKET).parquet(path)
+
+
 def maintain_ad_features(
     events: DataFrame,
     groups_path: str,
@@ -220,18 +230,25 @@ def maintain_ad_features(
 ):
     """Keeps the feature table at ``output`` current as events arrive.
 
-    ``groups_path`` holds the listing feed collapsed per ad and occupation
-    code. Each micro-batch recomputes the feature rows of the ads it changed
-    and replaces all rows of those ads. Rows whose cpa is not valid stay in
-    the table with ``valid = false`` (an ad's set of rows never shrinks, so
-    no bucket is ever left stale) and readers keep the valid ones.
+    ``groups_path`` holds the listing groups written by
+    ``write_listing_groups`` with the same bucket count. Each micro-batch
+    recomputes the feature rows of the ads it changed, reading only their
+    buckets of the listing groups, and replaces all rows of those ads. Rows
+    whose cpa is not valid stay in the table with ``valid = false`` (an ad's
+    set of rows never shrinks, so no bucket is ever left stale) and readers
+    keep the valid ones.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        groups = spark.read.parquet(groups_path)
-        rows = joined_feature_rows(_totals_columns(batch), groups).withColumn("valid", valid_cpa())
-        tables.upsert(spark, rows, output, ["jobid", "clientid"], ["jobid", "clientid"], buckets)
+        totals = _totals_columns(batch).withColumn(tables.BUCKET, tables.bucket_of(AD_KEY, buckets))
+        totals = totals.checkpoint(eager=True)
+        touched = tables.touched_buckets(totals)
+        groups = tables.read_buckets(spark, groups_path, touched)
+        if groups is None:
+            return
+        rows = joined_feature_rows(totals.drop(tables.BUCKET), groups.drop(tables.BUCKET))
+        tables.upsert(spark, rows.withColumn("valid", valid_cpa()), output, AD_KEY, AD_KEY, buckets)
 
     return _writer(_ad_state(events), checkpoint, once, "update").foreachBatch(publish).start()
 
@@ -245,11 +262,12 @@ def ad_features_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the event log into the feature table and returns its current rows.
 
     The listing feed is read as a whole table, collapsed once and written to
-    the shared folder; every micro-batch joins its changed ads to that table.
+    the shared folder bucketed by ad; every micro-batch joins its changed ads
+    to their buckets of that table.
     """
     root = fresh_folder(spark, "ad_features_stream")
     groups_path = os.path.join(root, "listing_groups")
-    collapse_listings(read_table(spark, tables_dir, "job_listings"), ("state", "city")).write.parquet(groups_path)
+    write_listing_groups(read_table(spark, tables_dir, "job_listings"), groups_path)
     out = os.path.join(root, "features")
     _run(maintain_ad_features(event_stream(spark, tables_dir), groups_path, out, os.path.join(root, "checkpoint")))
     return read_feature_table(spark, out)

@@ -73,9 +73,7 @@ def test_feature_table_after_restart(spark, sf0001, arrivals, tmp_path):
     inbox, ck = str(tmp_path / "inbox"), str(tmp_path / "ck")
     os.makedirs(inbox)
     groups, out = str(tmp_path / "groups"), str(tmp_path / "features")
-    from adyield.operators.rollup import collapse_listings
-
-    collapse_listings(read_table(spark, sf0001, "job_listings"), ("state", "city")).write.parquet(groups)
+    jobs.write_listing_groups(read_table(spark, sf0001, "job_listings"), groups, buckets=4)
     _run_in_two_sittings(spark, arrivals, inbox, lambda s: jobs.maintain_ad_features(s, groups, out, ck, buckets=4))
     got = jobs.read_feature_table(spark, out).collect()
     want = features.ad_features(spark, sf0001).collect()
