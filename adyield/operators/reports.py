@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import COST_SCALE, major_group, ratio, utc_day, utc_month
+from adyield.functions.columns import COST_SCALE, epoch_micros, major_group, ratio, utc_day, utc_month
 from adyield.operators.rollup import AD_KEY, GROUP_KEY, collapse_listings, kept_cpa_events
 
+MICROS_PER_HOUR = 3600 * 1_000_000
+
 def _spend(cost_col="billable_cost"):
     return F.sum(cost_col).cast("double") / F.lit(COST_SCALE)
 
@@ -193,3 +195,18 @@ def occupation_performance(features: DataFrame) -> DataFrame:
         F.sum("spend").alias("spend"),
     )
     return out.withColumn("cpa", ratio("spend", "applications"))
+
+
+def hourly_source_visits(events: DataFrame) -> DataFrame:
+    """Per job board and UTC event-time hour, over every event with a time:
+    events, paid visits and paid applications. The batch form of the hourly
+    stream, for backfills and for checking a stream's final windows."""
+    hour = F.timestamp_micros(
+        F.floor(epoch_micros("timestamp") / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR)
+    )
+    timed = events.filter(F.col("timestamp").isNotNull())
+    return timed.groupBy("source", hour.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("visitspaid").alias("visits"),
+        F.sum("applicationspaid").alias("applications"),
+    )

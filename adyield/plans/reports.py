@@ -36,6 +36,10 @@ def daily_ad_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_ad_activity(_events(spark, tables_dir))
 
 
+def hourly_source_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.hourly_source_visits(_events(spark, tables_dir))
+
+
 def wasted_spend_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.wasted_spend_ads(_events(spark, tables_dir))
 

@@ -73,6 +73,15 @@ WHERE jobid IS NOT NULL AND jobid <> '' AND "timestamp" IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+HOURLY_SOURCE_VISITS_SQL = """
+SELECT source, make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS window_start,
+       count(*)::BIGINT AS events,
+       sum(visitspaid)::BIGINT AS visits,
+       sum(applicationspaid)::BIGINT AS applications
+FROM ad_events WHERE "timestamp" IS NOT NULL
+GROUP BY 1, 2
+"""
+
 WASTED_SPEND_ADS_SQL = """
 SELECT * FROM (
   SELECT jobid, clientid, count(*)::BIGINT AS events,

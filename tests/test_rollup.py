@@ -109,7 +109,7 @@ SQL_JOBS = [
     (reports, reports_sql, n)
     for n in (
         "source_performance", "client_performance", "client_source_spend",
-        "monthly_source_trend", "daily_ad_activity", "wasted_spend_ads",
+        "monthly_source_trend", "daily_ad_activity", "wasted_spend_ads", "hourly_source_visits",
         "event_validation", "late_event_report", "onet_code_forms", "category_index",
         "source_term_counts", "label_distribution", "keyed_split", "extract_validation",
         "modelling_table",
