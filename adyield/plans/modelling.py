@@ -512,7 +512,13 @@ FAMILY_MAX_ITERS = (5, 10, 1)
 
 
 def glm_family_search(
-    spark: SparkSession, tables_dir: str, num_folds: int = 4, seed: int = SEED
+    spark: SparkSession,
+    tables_dir: str,
+    num_folds: int = 4,
+    seed: int = SEED,
+    family_links: Sequence[tuple[str, str]] = FAMILY_LINKS,
+    reg_params: Sequence[float] = FAMILY_REG_PARAMS,
+    max_iters: Sequence[int] = FAMILY_MAX_ITERS,
 ) -> DataFrame:
     """Cross-validated GLMs over family/link, penalty, iteration cap and feature set.
 
@@ -529,9 +535,9 @@ def glm_family_search(
     est = models.glm("applications")
     candidates = [
         (fam, link, reg, it, k)
-        for fam, link in FAMILY_LINKS
-        for reg in FAMILY_REG_PARAMS
-        for it in FAMILY_MAX_ITERS
+        for fam, link in family_links
+        for reg in reg_params
+        for it in max_iters
         for k in AD_GLM_FEATURE_SETS
     ]
     # Gaussian with identity link is solved directly, without iterations, so

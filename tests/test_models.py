@@ -152,3 +152,25 @@ def test_label_distribution_laws(spark, sf001):
     rows = reports.label_distribution(spark, sf001).collect()
     assert math.isclose(sum(r.share for r in rows), 1.0)
     assert sum(r.rows for r in rows) == read_table(spark, sf001, "ad_extract").count()
+
+
+def test_family_search_agrees_with_feature_search(spark, sf001):
+    plain = {r.feature_set: r.mean_rmse for r in modelling.glm_feature_search(spark, sf001).collect()}
+    rows = modelling.glm_family_search(
+        spark, sf001, family_links=[("gaussian", "identity"), ("poisson", "log")], reg_params=[0.0, 0.1], max_iters=[5, 10]
+    ).collect()
+    assert len(rows) == 2 * 2 * 2 * 4
+    for r in rows:
+        if (r.family, r.link, r.reg_param) == ("gaussian", "identity", 0.0):
+            assert math.isclose(r.mean_rmse, plain[r.feature_set], rel_tol=1e-9)
+    ok = [r for r in rows if r.mean_rmse is not None]
+    for r in ok:
+        assert r.rank == 1 + sum(1 for o in ok if o.mean_rmse < r.mean_rmse)
+
+
+def test_forest_on_events_laws(spark, sf0001):
+    r = modelling.forest_on_events(spark, sf0001).first()
+    rows = modelling.feature_extract(spark, sf0001)
+    assert r.train_rows + r.test_rows == rows.count()
+    assert r.classes == prepare.label_classes(modelling.model_inputs(rows), "applications")
+    assert r.passed == (r.r2 > 0.7)
