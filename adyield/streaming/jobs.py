@@ -29,8 +29,16 @@ from adyield.sources.tables import read_table
 from adyield.streaming import tables
 from adyield.streaming.sources import event_stream
 
-# Buckets of the published tables; a micro-batch rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
+# Buckets of the published tables; a micro-batch rewrites only the buckets it
+# touches. Unless given, a job uses the session's shuffle partition count, the
+# parallelism the cluster is already sized for.
+DEFAULT_BUCKETS = None
+
+
+def _buckets(spark: SparkSession, buckets: int | None) -> int:
+    if buckets:
+        return int(buckets)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
 def _run(query) -> None:
@@ -83,21 +91,33 @@ def _client_ad_state(events: DataFrame) -> DataFrame:
     )
 
 
-def client_totals_from_ads(ads: DataFrame) -> DataFrame:
-    """Per-client totals from per-(client, ad) totals."""
-    sources = (
-        ads.select("clientid", F.explode("sources").alias("source"))
-        .groupBy("clientid")
-        .agg(F.count_distinct("source").alias("sources"))
-    )
-    totals = ads.groupBy("clientid").agg(
+def client_parts(ads: DataFrame) -> DataFrame:
+    """Per (client, bucket) partial totals of the ads in some buckets."""
+    return ads.groupBy("clientid", tables.BUCKET).agg(
         F.count(F.lit(1)).alias("ads"),
         F.sum("events").alias("events"),
         F.sum("visits").alias("visits"),
         F.sum("applications").alias("applications"),
+        F.sum("billable_cost").alias("billable_cost"),
+    )
+
+
+def client_source_parts(ads: DataFrame) -> DataFrame:
+    """Distinct (client, source) pairs per bucket of the ads in some buckets."""
+    return ads.select("clientid", tables.BUCKET, F.explode("sources").alias("source")).distinct()
+
+
+def client_totals(parts: DataFrame, source_parts: DataFrame) -> DataFrame:
+    """Client totals from per-bucket partials; their size depends on clients and
+    buckets, not on events or ads."""
+    totals = parts.groupBy("clientid").agg(
+        F.sum("ads").alias("ads"),
+        F.sum("events").alias("events"),
+        F.sum("visits").alias("visits"),
+        F.sum("applications").alias("applications"),
         (F.sum("billable_cost").cast("double") / F.lit(COST_SCALE)).alias("spend"),
-        F.first(tables.BUCKET).alias(tables.BUCKET),
     )
+    sources = source_parts.groupBy("clientid").agg(F.count_distinct("source").alias("sources"))
     out = totals.join(sources, totals["clientid"].eqNullSafe(sources["clientid"]), "left").drop(sources["clientid"])
     return out.select(
         "clientid",
@@ -108,24 +128,40 @@ def client_totals_from_ads(ads: DataFrame) -> DataFrame:
         "applications",
         "spend",
         ratio("spend", "applications").alias("cpa"),
-        tables.BUCKET,
     )
 
 
-def maintain_client_totals(events: DataFrame, root: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, once: bool = True):
-    """Keeps ``root/ads`` (per client and ad) and ``root/clients`` (per client) current.
+def maintain_client_totals(events: DataFrame, root: str, checkpoint: str, buckets: int | None = DEFAULT_BUCKETS, once: bool = True):
+    """Keeps ``root/clients`` (one row per client) current.
 
-    Both tables are bucketed by client, so a client's totals are recomputed
-    from the single bucket holding all of its ads.
+    Per-ad totals live in ``root/ads``, bucketed by ad, so a client holding a
+    third of all ads is spread over every bucket. After each micro-batch the
+    touched buckets' per-(client, bucket) partials are recomputed, and the
+    client table is rebuilt from the partials alone.
     """
-    ads_path, clients_path = os.path.join(root, "ads"), os.path.join(root, "clients")
+    buckets = _buckets(events.sparkSession, buckets)
+    ads_path = os.path.join(root, "ads")
+    parts_path = os.path.join(root, "client_parts")
+    sources_path = os.path.join(root, "client_sources")
+    clients_path = os.path.join(root, "clients")
+    ad_key = ["clientid", "jobid"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = tables.upsert(spark, batch, ads_path, ["clientid", "jobid"], ["clientid"], buckets)
-        if touched:
-            ads = tables.read_buckets(spark, ads_path, touched)
-            tables.write_buckets(client_totals_from_ads(ads), clients_path)
+        touched = tables.upsert(spark, batch, ads_path, ad_key, ad_key, buckets)
+        if not touched:
+            return
+        ads = tables.read_buckets(spark, ads_path, touched)
+        tables.write_buckets(client_parts(ads), parts_path, reads_target=False)
+        source_parts = client_source_parts(ads)
+        if not source_parts.isEmpty():
+            tables.write_buckets(source_parts, sources_path, reads_target=False)
+        parts = spark.read.parquet(parts_path)
+        if tables.table_exists(spark, sources_path):
+            sources = spark.read.parquet(sources_path)
+        else:
+            sources = spark.createDataFrame([], "clientid string, source string")
+        client_totals(parts, sources).write.mode("overwrite").parquet(clients_path)
 
     state = _client_ad_state(events)
     return _writer(state, checkpoint, once, "update").foreachBatch(publish).start()
@@ -162,7 +198,9 @@ def hourly_source_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def maintain_hourly_counts(events: DataFrame, output: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, once: bool = True):
+def maintain_hourly_counts(events: DataFrame, output: str, checkpoint: str, buckets: int | None = DEFAULT_BUCKETS, once: bool = True):
+    buckets = _buckets(events.sparkSession, buckets)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         tables.upsert(batch.sparkSession, batch, output, ["source", "window_start"], ["source", "window_start"], buckets)
 
@@ -213,9 +251,10 @@ def _totals_columns(state: DataFrame) -> DataFrame:
 AD_KEY = ["jobid", "clientid"]
 
 
-def write_listing_groups(listings: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def write_listing_groups(listings: DataFrame, path: str, buckets: int | None = DEFAULT_BUCKETS) -> None:
     """Collapses the listing feed per ad and code into a table bucketed by ad,
     so each micro-batch reads only the buckets of the ads it changed."""
+    buckets = _buckets(listings.sparkSession, buckets)
     groups = collapse_listings(listings, ("state", "city"))
     groups.withColumn(tables.BUCKET, tables.bucket_of(AD_KEY, buckets)).write.partitionBy(tables.BUCKET).parquet(path)
 
@@ -225,7 +264,7 @@ def maintain_ad_features(
     groups_path: str,
     output: str,
     checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
     once: bool = True,
 ):
     """Keeps the feature table at ``output`` current as events arrive.
@@ -238,6 +277,7 @@ def maintain_ad_features(
     set of rows never shrinks, so no bucket is ever left stale) and readers
     keep the valid ones.
     """
+    buckets = _buckets(events.sparkSession, buckets)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -57,13 +57,13 @@ def replace_keys(old: DataFrame | None, changed_keys: DataFrame, new_rows: DataF
     return kept.unionByName(new_rows)
 
 
-def write_buckets(df: DataFrame, path: str) -> None:
+def write_buckets(df: DataFrame, path: str, reads_target: bool = True) -> None:
     """Overwrites exactly the buckets present in ``df``.
 
-    ``df`` usually reads the same buckets it replaces, so it is checkpointed
-    to the shared folder first; the overwrite then reads nothing it deletes.
+    When ``df`` reads the buckets it replaces, it is checkpointed to the
+    shared folder first, so the overwrite reads nothing it deletes.
     """
-    stable = df.checkpoint(eager=True)
+    stable = df.checkpoint(eager=True) if reads_target else df
     (
         stable.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
