@@ -69,11 +69,10 @@ def frequency_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     by ascending code point, from 0; the NULL value (if any) gets the number
     of distinct non-NULL values. Text is compared exactly.
     """
-    counts = None
-    for c in columns:
-        part = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        part = part.select(F.lit(c).alias("column_name"), "value", "rows")
-        counts = part if counts is None else counts.unionByName(part)
+    # One scan for all columns: each row becomes (column_name, value) pairs.
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
+    stacked = df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)")
+    counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
     counts = counts.withColumn("_is_null", F.col("value").isNull())
     ranked = global_positions(
         counts.filter(~F.col("_is_null")),
