@@ -247,8 +247,12 @@ def forest_scoring(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Da
     """Batch forecast: the forest fitted on all rows scores every row."""
     df = prepared_ad_extract(read_table(spark, tables_dir, "ad_extract"))
     counts = prepare.CountClasses(df, "applications")
-    data = _persist(counts.encode(models.assemble(df, ["cpa", "visits"])))
-    model = models.forest_classifier(counts.CODE, seed=seed).fit(data)
+    data = counts.encode(models.assemble(df, ["cpa", "visits"]))
+    cached = _persist(data)
+    try:
+        model = models.forest_classifier(counts.CODE, seed=seed).fit(cached)
+    finally:
+        cached.unpersist()
     return model.transform(data).select(
         "jobid", "clientid", "onetcode", "applications", counts.decode(F.col("prediction")).alias("prediction")
     )
