@@ -41,7 +41,8 @@ def _buckets(spark: SparkSession, buckets: int | None) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
+    """Waits for a stream started with ``once=True`` to drain its input; re-raises its failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -71,9 +72,10 @@ def land_billable_events(events: DataFrame, output: str, checkpoint: str, once:
 
 
 def stream_billable_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands the billable events of the log folder's ``ad_events`` files and returns the table."""
     root = fresh_folder(spark, "stream_billable_events")
     out, ck = os.path.join(root, "table"), os.path.join(root, "checkpoint")
-    _run(land_billable_events(event_stream(spark, tables_dir), out, ck))
+    run_to_end(land_billable_events(event_stream(spark, tables_dir), out, ck))
     return spark.read.parquet(out).select(*BILLABLE_COLUMNS)
 
 
@@ -171,8 +173,9 @@ CLIENT_COLUMNS = ("clientid", "ads", "events", "sources", "visits", "application
 
 
 def stream_client_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the event log into running client totals and returns their current rows."""
     root = fresh_folder(spark, "stream_client_spend")
-    _run(maintain_client_totals(event_stream(spark, tables_dir), root, os.path.join(root, "checkpoint")))
+    run_to_end(maintain_client_totals(event_stream(spark, tables_dir), root, os.path.join(root, "checkpoint")))
     return spark.read.parquet(os.path.join(root, "clients")).select(*CLIENT_COLUMNS)
 
 
@@ -211,9 +214,10 @@ HOURLY_COLUMNS = ("source", "window_start", "events", "visits", "applications")
 
 
 def stream_hourly_source_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the event log into hourly per-board counts and returns the windows held."""
     root = fresh_folder(spark, "stream_hourly_source_visits")
     out = os.path.join(root, "hourly")
-    _run(maintain_hourly_counts(event_stream(spark, tables_dir), out, os.path.join(root, "checkpoint")))
+    run_to_end(maintain_hourly_counts(event_stream(spark, tables_dir), out, os.path.join(root, "checkpoint")))
     return spark.read.parquet(out).select(*HOURLY_COLUMNS)
 
 
@@ -237,7 +241,7 @@ def _totals_columns(state: DataFrame) -> DataFrame:
     return state.select(
         "jobid",
         "clientid",
-        join_list(F.sort_array("_sources")).alias("sources"),
+        join_list("_sources").alias("sources"),
         F.size("_sources").cast("bigint").alias("num_sources"),
         "events",
         "visits",
@@ -309,5 +313,5 @@ def ad_features_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups_path = os.path.join(root, "listing_groups")
     write_listing_groups(read_table(spark, tables_dir, "job_listings"), groups_path)
     out = os.path.join(root, "features")
-    _run(maintain_ad_features(event_stream(spark, tables_dir), groups_path, out, os.path.join(root, "checkpoint")))
+    run_to_end(maintain_ad_features(event_stream(spark, tables_dir), groups_path, out, os.path.join(root, "checkpoint")))
     return read_feature_table(spark, out)

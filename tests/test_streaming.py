@@ -44,9 +44,9 @@ def _deliver(files, inbox, upto):
 
 def _run_in_two_sittings(spark, files, inbox, start):
     _deliver(files, inbox, 2)
-    jobs._run(start(event_stream(spark, inbox, max_files_per_trigger=1)))
+    jobs.run_to_end(start(event_stream(spark, inbox, max_files_per_trigger=1)))
     _deliver(files, inbox, PARTS)
-    jobs._run(start(event_stream(spark, inbox, max_files_per_trigger=1)))
+    jobs.run_to_end(start(event_stream(spark, inbox, max_files_per_trigger=1)))
 
 
 def test_billable_events_exactly_once(spark, sf0001, arrivals, tmp_path):
