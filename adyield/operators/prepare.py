@@ -73,31 +73,19 @@ def frequency_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
     stacked = df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)")
     counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    counts = counts.withColumn("_is_null", F.col("value").isNull())
+    # NULL sorts after every value of its column, so its position is the
+    # number of distinct non-NULL values, which is its index.
     ranked = global_positions(
-        counts.filter(~F.col("_is_null")),
-        [F.col("column_name"), F.col("rows").desc(), F.col("value")],
+        counts,
+        [F.col("column_name"), F.col("value").isNull(), F.col("rows").desc(), F.col("value")],
     )
-    first = ranked.groupBy("column_name").agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_k")
-    )
-    non_null = ranked.join(first, "column_name").select(
+    start = ranked.groupBy("column_name").agg(F.min("_pos").alias("_start"))
+    return ranked.join(start, "column_name").select(
         "column_name",
         "value",
         "rows",
         (F.col("_pos") - F.col("_start")).cast("double").alias("index"),
     )
-    nulls = (
-        counts.filter(F.col("_is_null"))
-        .join(first, "column_name", "left")
-        .select(
-            "column_name",
-            "value",
-            "rows",
-            F.coalesce(F.col("_k"), F.lit(0)).cast("double").alias("index"),
-        )
-    )
-    return non_null.unionByName(nulls)
 
 
 def apply_index(df: DataFrame, dictionary: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
