@@ -17,46 +17,57 @@ def _events(spark, tables_dir):
 
 
 def source_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job board: ads, events, visits, paid applications, billable spend and cpa of CPA advertising."""
     return reports.source_performance(_events(spark, tables_dir))
 
 
 def client_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: ads, events, boards, visits, paid applications, billable spend and cpa."""
     return reports.client_performance(_events(spark, tables_dir))
 
 
 def client_source_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client and board: totals and the board's share of the client's billable spend."""
     return reports.client_source_spend(_events(spark, tables_dir))
 
 
 def monthly_source_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per board and UTC month: visits, paid applications, billable spend and cpa."""
     return reports.monthly_source_trend(_events(spark, tables_dir))
 
 
 def daily_ad_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ad and UTC day, over every billing medium: events, visits, applications and cost."""
     return reports.daily_ad_activity(_events(spark, tables_dir))
 
 
 def hourly_source_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per board and UTC event-time hour: events, paid visits and paid applications."""
     return reports.hourly_source_visits(_events(spark, tables_dir))
 
 
 def wasted_spend_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ads with CPA cost but no paid application, which the feature rollup drops."""
     return reports.wasted_spend_ads(_events(spark, tables_dir))
 
 
 def event_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw events counted by data-quality rule before the rollup."""
     return quality.event_validation(_events(spark, tables_dir))
 
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival delay per UTC ingest day, for sizing watermarks and reprocessing windows."""
     return quality.late_event_report(_events(spark, tables_dir))
 
 
 def approx_ads_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct ads per board (HyperLogLog), with exact event counts."""
     return approx.approx_ads_per_source(_events(spark, tables_dir))
 
 
 def approx_active_ads_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct ads active per UTC day, with exact event counts."""
     return approx.approx_active_ads_per_day(_events(spark, tables_dir))
 
 
@@ -86,11 +97,13 @@ def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-case white-space terms of each extract row's board list, with counts."""
     extract = read_table(spark, tables_dir, "ad_extract")
     return prepare.source_terms(extract, ["jobid", "clientid", "onetcode"])
 
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and share per paid-application count, which sets the forest's classes and balance."""
     extract = read_table(spark, tables_dir, "ad_extract")
     labels = extract.select(fill_missing(to_double("applications")).alias("applications"))
     return prepare.label_distribution(labels, "applications")
@@ -113,6 +126,7 @@ EXTRACT_NUMERIC_COLUMNS = {
 
 
 def extract_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, unparsable and NaN values in the numeric text columns of every extract."""
     tables = {
         name: (read_table(spark, tables_dir, name), cols)
         for name, cols in EXTRACT_NUMERIC_COLUMNS.items()
