@@ -102,6 +102,20 @@ def least_squares_holdout(
         data.unpersist()
 
 
+def least_squares_holdout_predictions(
+    df: DataFrame, label: str, features: Sequence[str], seed: int = SEED
+) -> DataFrame:
+    """The test rows of ``least_squares_holdout`` with their clamped predictions."""
+    train, test = prepare.split_by_key(models.assemble(df, features), AD_KEY, seed)
+    cached = _persist(train)
+    try:
+        model = models.least_squares(label).fit(cached)
+    finally:
+        cached.unpersist()
+    pred = model.transform(test).withColumn("prediction", clamp_count("prediction"))
+    return pred.select("jobid", "clientid", "onetcode", label, "prediction", *features)
+
+
 def forest_holdout_on(
     df: DataFrame,
     label: str = "applications",
@@ -137,6 +151,13 @@ def glm_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return least_squares_holdout(df, "applications", ["cpa", "visits"])
 
 
+def glm_holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per test row of the least-squares holdout: actual and predicted
+    applications with the inputs, the row-level view behind its metrics."""
+    df = prepared_ad_extract(read_table(spark, tables_dir, "ad_extract"))
+    return least_squares_holdout_predictions(df, "applications", ["cpa", "visits"])
+
+
 def forest_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest classifier of paid applications on (cpa, visits), gated at r2 > 0.7."""
     df = prepared_ad_extract(read_table(spark, tables_dir, "ad_extract"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from adyield.plans.features_sql import KEPT_EVENTS_SQL
+from adyield.plans.features_sql import AD_FEATURE_EXTRACT_SQL, KEPT_EVENTS_SQL
 
 
 def _filled(c: str) -> str:
@@ -140,3 +140,49 @@ STREAM_BILLABLE_EVENTS_SQL = f"""
 SELECT event_id, jobid, clientid, source, "timestamp", visitspaid, applicationspaid, billable_cost
 FROM ({KEPT_EVENTS_SQL})
 """
+
+
+# Train/test part of a row from the hash of seed 42 and its ad key.
+_PART = (
+    "CASE WHEN ('0x' || substr(md5(concat_ws('|', '42', coalesce('=' || jobid, '~'), "
+    "coalesce('=' || clientid, '~'))), 1, 8))::BIGINT % 10000 < 3000 THEN 'test' ELSE 'train' END"
+)
+
+
+def _holdout_predictions(inputs: str) -> str:
+    split = f"(SELECT *, {_PART} AS part FROM {inputs})"
+    fit = _fit(f"(SELECT * FROM {split} WHERE part = 'train')", ["cpa", "visits"], "applications")
+    raw = f"({_intercept(['cpa', 'visits'])}) + b_cpa * t.cpa + b_visits * t.visits"
+    return f"""
+WITH f AS ({fit})
+SELECT t.jobid, t.clientid, t.onetcode, t.applications,
+       CASE WHEN round({raw}) <= 0 THEN 0.0 ELSE round({raw}) END AS prediction,
+       t.cpa, t.visits
+FROM {split} t, f WHERE t.part = 'test'
+"""
+
+
+def _holdout(inputs: str) -> str:
+    split = f"(SELECT *, {_PART} AS part FROM {inputs})"
+    return f"""
+WITH p AS ({_holdout_predictions(inputs)}),
+m AS (SELECT count(*)::BIGINT AS test_rows,
+             avg((applications - prediction) * (applications - prediction)) AS mse,
+             avg(abs(applications - prediction)) AS mae,
+             var_pop(applications) AS v FROM p)
+SELECT (SELECT count(*) FROM {split} WHERE part = 'train')::BIGINT AS train_rows,
+       test_rows, sqrt(mse) AS rmse, mse, mae, 1 - mse / v AS r2, coalesce(1 - mse / v > 0.75, false) AS passed
+FROM m
+"""
+
+
+def _filled_extract_numbers(relation: str) -> str:
+    return (
+        f"(SELECT jobid, clientid, onetcode, {_filled('cpa')} AS cpa, {_filled('visits')} AS visits, "
+        f"{_filled('applications')} AS applications FROM {relation})"
+    )
+
+
+GLM_HOLDOUT_PREDICTIONS_SQL = _holdout_predictions(_AD_INPUTS)
+GLM_HOLDOUT_SQL = _holdout(_AD_INPUTS)
+GLM_ON_EVENTS_SQL = _holdout(_filled_extract_numbers(f"({AD_FEATURE_EXTRACT_SQL})"))

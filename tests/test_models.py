@@ -11,7 +11,10 @@ from adyield.plans import modelling, modelling_sql
 from adyield.sources.tables import read_table
 from compare import duck, rows_match
 
-CLOSED_FORMS = ["glm_coefficients", "glm_scoring", "ridge_path", "glm_presplit", "presplit_predictions"]
+CLOSED_FORMS = [
+    "glm_coefficients", "glm_scoring", "ridge_path", "glm_presplit", "presplit_predictions",
+    "glm_holdout", "glm_holdout_predictions", "glm_on_events",
+]
 
 
 @pytest.mark.parametrize("name", CLOSED_FORMS)
@@ -174,3 +177,14 @@ def test_forest_on_events_laws(spark, sf0001):
     assert r.train_rows + r.test_rows == rows.count()
     assert r.classes == prepare.label_classes(modelling.model_inputs(rows), "applications")
     assert r.passed == (r.r2 > 0.7)
+
+
+def test_holdout_predictions_reproduce_holdout_metrics(spark, sf001):
+    from adyield.operators import evaluate
+
+    rows = modelling.glm_holdout_predictions(spark, sf001)
+    m = evaluate.regression_metrics(rows, "applications").first()
+    h = modelling.glm_holdout(spark, sf001).first()
+    assert m.rows == h.test_rows
+    assert math.isclose(m.rmse, h.rmse) and math.isclose(m.r2, h.r2)
+    assert rows.filter("prediction < 0 OR prediction != floor(prediction)").count() == 0

@@ -114,3 +114,39 @@ def test_hourly_counts_within_lateness_bounds(spark, sf0001, arrivals, tmp_path)
         seen[k] = r.events
         assert kept[k] <= r.events <= everything[k]
     assert set(kept) <= set(seen)
+
+
+def test_hourly_watermark_on_built_rows(spark, tmp_path):
+    """Made-up events: a later file carries one row 90 hours behind the stream
+    (strictly late) and one 40 hours behind (must count); NULL times are ignored."""
+    import datetime as dt
+
+    from adyield.sources.schemas import AD_EVENTS
+
+    t0 = dt.datetime(2025, 3, 1, 0, 0, tzinfo=dt.timezone.utc)
+
+    def ev(i, source, hours, arrive):
+        ts = None if hours is None else t0 + dt.timedelta(hours=hours, minutes=5)
+        return (i, "j1", "c1", source, "CPA", 2, 1, 1, 1, 100, ts, t0 + dt.timedelta(hours=arrive))
+
+    first = [ev(1, "A", 0, 0), ev(2, "A", 100, 100), ev(3, None, 0, 1), ev(4, "A", None, 2)]
+    second = [ev(5, "A", 10, 101), ev(6, "A", 60, 102), ev(7, "A", 100, 103)]
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    for k, rows in enumerate((first, second)):
+        path = str(tmp_path / f"part-{k}")
+        spark.createDataFrame(rows, AD_EVENTS).coalesce(1).write.parquet(path)
+        src = next(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet"))
+        target = os.path.join(inbox, f"ad_events-{k}.parquet")
+        with open(src, "rb") as a, open(target, "wb") as b:
+            b.write(a.read())
+        os.utime(target, (1_000_000 + k, 1_000_000 + k))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.run_to_end(jobs.maintain_hourly_counts(event_stream(spark, inbox, max_files_per_trigger=1), out, ck, buckets=2))
+    got = {(r.source, r.window_start.hour, r.window_start.day): r.events for r in spark.read.parquet(out).collect()}
+    assert got[("A", 0, 1)] == 1
+    assert got[(None, 0, 1)] == 1
+    assert got[("A", 4, 5)] == 2
+    assert got[("A", 12, 3)] == 1
+    assert got.get(("A", 10, 1), 0) in (0, 1)
+    assert sum(got.values()) in (5, 6)
