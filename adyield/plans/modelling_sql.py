@@ -18,18 +18,25 @@ def _filled(c: str) -> str:
     return f"(CASE WHEN {v} IS NULL OR isnan({v}) THEN 99999.0 ELSE {v} END)"
 
 
-def _det3(m) -> str:
-    return (
-        f"(({m[0][0]})*(({m[1][1]})*({m[2][2]})-({m[1][2]})*({m[2][1]}))"
-        f"-({m[0][1]})*(({m[1][0]})*({m[2][2]})-({m[1][2]})*({m[2][0]}))"
-        f"+({m[0][2]})*(({m[1][0]})*({m[2][1]})-({m[1][1]})*({m[2][0]})))"
-    )
+def _det(m) -> str:
+    """Determinant of a small matrix of SQL expressions, by cofactor expansion."""
+    if len(m) == 1:
+        return f"({m[0][0]})"
+    terms = []
+    for j in range(len(m)):
+        minor = [row[:j] + row[j + 1:] for row in m[1:]]
+        sign = "+" if j % 2 == 0 else "-"
+        terms.append(f"{sign}({m[0][j]})*{_det(minor)}")
+    return "(" + "".join(terms) + ")"
 
 
 def _solve(xs: Sequence[str], y: str, ridge: str | None = None) -> list[str]:
     """Expressions for the coefficients of ``xs`` over a relation with
-    columns ``xs`` and ``y`` (aggregates; use inside a grouped SELECT)."""
+    columns ``xs`` and ``y`` (aggregates; use inside a grouped SELECT),
+    by Cramer's rule on the covariance equations."""
     k = len(xs)
+    if not 1 <= k <= 4:
+        raise ValueError("closed form provided for one to four features")
 
     def cov(a, b):
         return f"covar_pop({a}, {b})"
@@ -37,20 +44,11 @@ def _solve(xs: Sequence[str], y: str, ridge: str | None = None) -> list[str]:
     scale = f"(1 + ({ridge}) / stddev_pop({y}))" if ridge else "1"
     a = [[cov(xs[i], xs[j]) if i != j else f"{cov(xs[i], xs[i])} * {scale}" for j in range(k)] for i in range(k)]
     rhs = [cov(xs[i], y) for i in range(k)]
-    if k == 2:
-        det = f"(({a[0][0]})*({a[1][1]}) - ({a[0][1]})*({a[1][0]}))"
-        return [
-            f"(({rhs[0]})*({a[1][1]}) - ({rhs[1]})*({a[0][1]})) / {det}",
-            f"(({rhs[1]})*({a[0][0]}) - ({rhs[0]})*({a[1][0]})) / {det}",
-        ]
-    if k == 3:
-        det = _det3(a)
-        out = []
-        for j in range(3):
-            m = [[rhs[i] if c == j else a[i][c] for c in range(3)] for i in range(3)]
-            out.append(f"{_det3(m)} / {det}")
-        return out
-    raise ValueError("closed form provided for two or three features")
+    det = _det(a)
+    return [
+        f"{_det([[rhs[i] if c == j else a[i][c] for c in range(k)] for i in range(k)])} / {det}"
+        for j in range(k)
+    ]
 
 
 def _fit(relation: str, xs: Sequence[str], y: str, ridge: str | None = None) -> str:
@@ -149,23 +147,23 @@ _PART = (
 )
 
 
-def _holdout_predictions(inputs: str) -> str:
+def _holdout_predictions(inputs: str, xs: Sequence[str] = ("cpa", "visits")) -> str:
     split = f"(SELECT *, {_PART} AS part FROM {inputs})"
-    fit = _fit(f"(SELECT * FROM {split} WHERE part = 'train')", ["cpa", "visits"], "applications")
-    raw = f"({_intercept(['cpa', 'visits'])}) + b_cpa * t.cpa + b_visits * t.visits"
+    fit = _fit(f"(SELECT * FROM {split} WHERE part = 'train')", list(xs), "applications")
+    raw = f"({_intercept(xs)}) + " + " + ".join(f"b_{x} * t.{x}" for x in xs)
     return f"""
 WITH f AS ({fit})
 SELECT t.jobid, t.clientid, t.onetcode, t.applications,
        CASE WHEN round({raw}) <= 0 THEN 0.0 ELSE round({raw}) END AS prediction,
-       t.cpa, t.visits
+       {", ".join(f"t.{x}" for x in xs)}
 FROM {split} t, f WHERE t.part = 'test'
 """
 
 
-def _holdout(inputs: str) -> str:
+def _holdout(inputs: str, xs: Sequence[str] = ("cpa", "visits")) -> str:
     split = f"(SELECT *, {_PART} AS part FROM {inputs})"
     return f"""
-WITH p AS ({_holdout_predictions(inputs)}),
+WITH p AS ({_holdout_predictions(inputs, xs)}),
 m AS (SELECT count(*)::BIGINT AS test_rows,
              avg((applications - prediction) * (applications - prediction)) AS mse,
              avg(abs(applications - prediction)) AS mae,
@@ -186,3 +184,25 @@ def _filled_extract_numbers(relation: str) -> str:
 GLM_HOLDOUT_PREDICTIONS_SQL = _holdout_predictions(_AD_INPUTS)
 GLM_HOLDOUT_SQL = _holdout(_AD_INPUTS)
 GLM_ON_EVENTS_SQL = _holdout(_filled_extract_numbers(f"({AD_FEATURE_EXTRACT_SQL})"))
+
+
+def _spend_indexed_inputs() -> str:
+    from adyield.plans.reports_sql import rank_sql
+
+    dictionary = rank_sql(
+        "SELECT 'state' AS column_name, state AS value FROM spend_extract "
+        "UNION ALL SELECT 'city', city FROM spend_extract"
+    )
+    return f"""(
+  WITH d AS ({dictionary})
+  SELECT s.jobid, s.clientid, s.onetcode, {_filled('s.spend')} AS spend,
+         {_filled('s.visitsorganic')} AS visits, {_filled('s.applicationspaid')} AS applications,
+         l.index AS indexed_location, c.index AS indexed_city
+  FROM spend_extract s
+  LEFT JOIN d l ON l.column_name = 'state' AND l.value IS NOT DISTINCT FROM s.state
+  LEFT JOIN d c ON c.column_name = 'city' AND c.value IS NOT DISTINCT FROM s.city)"""
+
+
+SPEND_GLM_HOLDOUT_SQL = _holdout(
+    _spend_indexed_inputs(), ("spend", "visits", "indexed_location", "indexed_city")
+)

@@ -146,7 +146,8 @@ FROM job_listings GROUP BY onetcode
 """
 
 
-def _rank_sql(values_sql: str) -> str:
+def rank_sql(values_sql: str) -> str:
+    """Frequency ranks of (column_name, value) rows: descending count, ties by value, NULL last."""
     return f"""
 WITH v AS ({values_sql}),
 c AS (SELECT column_name, value, count(*)::BIGINT AS rows FROM v GROUP BY column_name, value),
@@ -159,7 +160,7 @@ FROM c JOIN k USING (column_name)
 """
 
 
-CATEGORY_INDEX_SQL = _rank_sql(
+CATEGORY_INDEX_SQL = rank_sql(
     "SELECT 'state' AS column_name, state AS value FROM ad_extract "
     "UNION ALL SELECT 'city', city FROM ad_extract "
     f"UNION ALL SELECT 'onetcode', {_DETAIL.format(c='onetcode')} FROM ad_extract"
@@ -231,7 +232,7 @@ WITH p AS (
   SELECT jobid, clientid, onetcode, state, city, {_DETAIL.format(c='onetcode')} AS onet_detail,
          {", ".join(f"{_filled(c)} AS {c}" for c in _MODEL_NUMBERS)}
   FROM ad_extract),
-d AS ({_rank_sql(
+d AS ({rank_sql(
     "SELECT 'state' AS column_name, state AS value FROM ad_extract "
     "UNION ALL SELECT 'city', city FROM ad_extract "
     f"UNION ALL SELECT 'onet_detail', {_DETAIL.format(c='onetcode')} FROM ad_extract")})
