@@ -206,3 +206,76 @@ def _spend_indexed_inputs() -> str:
 SPEND_GLM_HOLDOUT_SQL = _holdout(
     _spend_indexed_inputs(), ("spend", "visits", "indexed_location", "indexed_city")
 )
+
+
+# Fold of a row (0..2) from the salted hash of its ad key.
+_FOLD = (
+    "('0x' || substr(md5(concat_ws('|', 'fold-42', coalesce('=' || jobid, '~'), "
+    "coalesce('=' || clientid, '~'))), 1, 8))::BIGINT % 3"
+)
+# The spend-extract search: feature sets and L2 penalties.
+_SPEND_SETS = {
+    1: ("spend", "indexed_city", "visits"),
+    2: ("spend", "visits"),
+    3: ("spend", "visits", "indexed_location", "indexed_city"),
+    4: ("spend", "visits", "indexed_location"),
+}
+_PENALTIES = (0.3, 0.5, 0.7, 0.8, 0.9)
+
+
+def _linear(xs: Sequence[str], row: str) -> str:
+    return f"({_intercept(xs)}) + " + " + ".join(f"b_{x} * {row}.{x}" for x in xs)
+
+
+def _fold_scores() -> str:
+    parts = []
+    for k, xs in _SPEND_SETS.items():
+        for reg in _PENALTIES:
+            for f in range(3):
+                fit = _fit(f"(SELECT * FROM base WHERE fold <> {f})", xs, "applications", str(reg))
+                parts.append(
+                    f"SELECT {k} AS feature_set, {reg}::DOUBLE AS reg_param, "
+                    f"sqrt(avg((v.applications - ({_linear(xs, 'v')})) ** 2)) AS rmse "
+                    f"FROM ({fit}) m, base v WHERE v.fold = {f}"
+                )
+    return "\nUNION ALL\n".join(parts)
+
+
+_SEARCH_BASE = f"base AS (SELECT *, {_FOLD} AS fold FROM {_spend_indexed_inputs()})"
+
+GLM_TUNED_LEADERBOARD_SQL = f"""
+WITH {_SEARCH_BASE},
+s AS ({_fold_scores()}),
+b AS (SELECT feature_set, reg_param, avg(rmse) AS mean_rmse FROM s GROUP BY feature_set, reg_param)
+SELECT feature_set::BIGINT AS feature_set, reg_param, mean_rmse,
+       rank() OVER (ORDER BY mean_rmse)::BIGINT AS rank
+FROM b
+"""
+
+
+def _refit_scores() -> str:
+    parts = []
+    for k, xs in _SPEND_SETS.items():
+        for reg in _PENALTIES:
+            fit = _fit("base", xs, "applications", str(reg))
+            raw = _linear(xs, "t")
+            parts.append(
+                f"SELECT {k} AS feature_set, {reg}::DOUBLE AS reg_param, t.applications AS y, "
+                f"CASE WHEN round({raw}) <= 0 THEN 0.0 ELSE round({raw}) END AS p "
+                f"FROM ({fit}) m, base t WHERE {_PART.replace('jobid', 't.jobid').replace('clientid', 't.clientid')} = 'test'"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+GLM_TUNED_SQL = f"""
+WITH {_SEARCH_BASE},
+s AS ({_fold_scores()}),
+b AS (SELECT feature_set, reg_param, avg(rmse) AS mean_rmse FROM s GROUP BY feature_set, reg_param),
+best AS (SELECT feature_set, reg_param FROM b ORDER BY mean_rmse, feature_set, reg_param LIMIT 1),
+r AS ({_refit_scores()}),
+m AS (SELECT r.feature_set, r.reg_param, avg((y - p) * (y - p)) AS mse, var_pop(y) AS v
+      FROM r JOIN best USING (feature_set, reg_param) GROUP BY r.feature_set, r.reg_param)
+SELECT feature_set::BIGINT AS feature_set, reg_param, sqrt(mse) AS rmse, 1 - mse / v AS r2,
+       coalesce(1 - mse / v > 0.75, false) AS passed
+FROM m
+"""
