@@ -35,8 +35,8 @@ def _solve(xs: Sequence[str], y: str, ridge: str | None = None) -> list[str]:
     columns ``xs`` and ``y`` (aggregates; use inside a grouped SELECT),
     by Cramer's rule on the covariance equations."""
     k = len(xs)
-    if not 1 <= k <= 4:
-        raise ValueError("closed form provided for one to four features")
+    if not 1 <= k <= 5:
+        raise ValueError("closed form provided for one to five features")
 
     def cov(a, b):
         return f"covar_pop({a}, {b})"
@@ -279,3 +279,50 @@ SELECT feature_set::BIGINT AS feature_set, reg_param, sqrt(mse) AS rmse, 1 - mse
        coalesce(1 - mse / v > 0.75, false) AS passed
 FROM m
 """
+
+
+# The ad-extract search: unpenalised least squares over four feature sets, four folds.
+_AD_SETS = {
+    1: ("cpa", "visits"),
+    2: ("cpa", "age"),
+    3: ("cpa", "visits", "indexed_city", "indexed_location", "age"),
+    4: ("cpa", "visits", "age", "indexed_location"),
+}
+
+
+def _ad_indexed_inputs() -> str:
+    from adyield.plans.reports_sql import rank_sql
+
+    dictionary = rank_sql(
+        "SELECT 'state' AS column_name, state AS value FROM ad_extract "
+        "UNION ALL SELECT 'city', city FROM ad_extract"
+    )
+    numbers = ", ".join(f"{_filled('a.' + c)} AS {c}" for c in ("cpa", "age", "visits", "applications", "num_sources"))
+    return f"""(
+  WITH d AS ({dictionary})
+  SELECT a.jobid, a.clientid, a.onetcode, {numbers},
+         l.index AS indexed_location, c.index AS indexed_city
+  FROM ad_extract a
+  LEFT JOIN d l ON l.column_name = 'state' AND l.value IS NOT DISTINCT FROM a.state
+  LEFT JOIN d c ON c.column_name = 'city' AND c.value IS NOT DISTINCT FROM a.city)"""
+
+
+def _ad_fold_scores() -> str:
+    parts = []
+    for k, xs in _AD_SETS.items():
+        for f in range(4):
+            fit = _fit(f"(SELECT * FROM base WHERE fold <> {f})", xs, "applications")
+            parts.append(
+                f"SELECT {k} AS feature_set, sqrt(avg((v.applications - ({_linear(xs, 'v')})) ** 2)) AS rmse "
+                f"FROM ({fit}) m, base v WHERE v.fold = {f}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+GLM_FEATURE_SEARCH_SQL = f"""
+WITH base AS (SELECT *, {_FOLD.replace('% 3', '% 4')} AS fold FROM {_ad_indexed_inputs()}),
+s AS ({_ad_fold_scores()}),
+b AS (SELECT feature_set, avg(rmse) AS mean_rmse FROM s GROUP BY feature_set)
+SELECT feature_set::BIGINT AS feature_set, mean_rmse, rank() OVER (ORDER BY mean_rmse)::BIGINT AS rank
+FROM b
+"""

@@ -14,7 +14,7 @@ from compare import duck, rows_match
 CLOSED_FORMS = [
     "glm_coefficients", "glm_scoring", "ridge_path", "glm_presplit", "presplit_predictions",
     "glm_holdout", "glm_holdout_predictions", "glm_on_events", "spend_glm_holdout",
-    "glm_tuned", "glm_tuned_leaderboard",
+    "glm_tuned", "glm_tuned_leaderboard", "glm_feature_search",
 ]
 
 
