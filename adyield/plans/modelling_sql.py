@@ -326,3 +326,30 @@ b AS (SELECT feature_set, avg(rmse) AS mean_rmse FROM s GROUP BY feature_set)
 SELECT feature_set::BIGINT AS feature_set, mean_rmse, rank() OVER (ORDER BY mean_rmse)::BIGINT AS rank
 FROM b
 """
+
+
+EXPORT_SPLIT_SQL = f"""
+SELECT jobid, clientid, spend, age, visitsorganic, applicationspaid, {_PART} AS part
+FROM spend_extract
+"""
+
+
+def _export_indexed() -> str:
+    from adyield.plans.reports_sql import rank_sql
+
+    dictionary = rank_sql(
+        "SELECT 'city' AS column_name, city AS value FROM spend_extract "
+        "UNION ALL SELECT 'onetcode', onetcode FROM spend_extract"
+    )
+    part = _PART.replace("jobid", "s.jobid").replace("clientid", "s.clientid")
+    return f"""
+WITH d AS ({dictionary})
+SELECT s.jobid, s.clientid, s.spend, s.age, s.visitsorganic, s.applicationspaid,
+       c.index AS indexed_city, o.index AS indexed_onet, {part} AS part
+FROM spend_extract s
+LEFT JOIN d c ON c.column_name = 'city' AND c.value IS NOT DISTINCT FROM s.city
+LEFT JOIN d o ON o.column_name = 'onetcode' AND o.value IS NOT DISTINCT FROM s.onetcode
+"""
+
+
+EXPORT_INDEXED_SQL = _export_indexed()

@@ -50,3 +50,13 @@ def test_model_suite_runs_stages_in_order(spark, sf001):
     rows = exports.model_suite(spark, sf001).orderBy("seq").collect()
     assert [(r.stage, r.seq) for r in rows] == [("export_split", 1), ("glm_holdout", 2), ("forest_holdout", 3)]
     assert rows[0].r2 is None and rows[0].passed
+
+
+@pytest.mark.parametrize("name", ["export_split", "export_indexed"])
+def test_export_rows_match_reference_sql(spark, sf001, tmp_path, name):
+    from adyield.plans import modelling_sql
+    from compare import duck, rows_match
+
+    got = getattr(exports, name)(spark, sf001, str(tmp_path / "train"), str(tmp_path / "test")).collect()
+    want = duck(sf001).sql(getattr(modelling_sql, f"{name.upper()}_SQL")).fetchall()
+    assert rows_match(got, want) is None
