@@ -62,6 +62,13 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _model_columns(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
+    """Only what a fit and its scoring read: row keys, label and features,
+    so nothing else is cached."""
+    keys = [c for c in ("jobid", "clientid", "onetcode") if c in df.columns]
+    return df.select(*keys, label, *[c for c in features if c not in keys and c != label])
+
+
 # ---------------------------------------------------------------- holdouts
 
 def _holdout_row(spark, train_rows: int, metrics: DataFrame, min_r2: float, extra: Mapping | None = None) -> DataFrame:
@@ -92,7 +99,7 @@ def least_squares_holdout(
 ) -> DataFrame:
     """Least squares on a keyed ~70/30 split, scored with clamped whole-number predictions."""
     spark = df.sparkSession
-    data = _persist(models.assemble(df, features))
+    data = _persist(models.assemble(_model_columns(df, label, features), features))
     try:
         train, test = prepare.split_by_key(data, AD_KEY, seed)
         model = models.least_squares(label).fit(train)
@@ -128,15 +135,18 @@ def forest_holdout_on(
 
     ``classes`` reports the largest count plus one; the forest itself is
     trained on the distinct counts (see ``CountClasses``), which gives the
-    same trees. ``max_memory_mb`` bounds the split histograms a task holds.
+    same trees. ``max_memory_mb`` bounds the split histograms a task holds,
+    capped by what the session's task slots can hold.
     """
     spark = df.sparkSession
+    df = _model_columns(df, label, features)
     classes = prepare.label_classes(df, label)
     counts = prepare.CountClasses(df, label)
-    data = _persist(counts.encode(models.assemble(df, features)))
+    data = _persist(models.right_sized(counts.encode(models.assemble(df, features))))
     try:
         train, test = prepare.split_by_key(data, AD_KEY, seed)
-        est = models.forest_classifier(counts.CODE, seed=seed, max_memory_mb=max_memory_mb)
+        budget = models.histogram_budget_mb(spark, max_memory_mb)
+        est = models.forest_classifier(counts.CODE, seed=seed, max_memory_mb=budget)
         pred = est.fit(train).transform(test).withColumn("prediction", counts.decode(F.col("prediction")))
         return _holdout_row(
             spark, train.count(), evaluate.regression_metrics(pred, label), min_r2, {"classes": classes}
@@ -206,13 +216,14 @@ def forest_on_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Least squares (clamped) and the forest (unclamped) on one shared split."""
-    df = prepared_ad_extract(read_table(spark, tables_dir, "ad_extract"))
+    df = _model_columns(prepared_ad_extract(read_table(spark, tables_dir, "ad_extract")), "applications", ["cpa", "visits"])
     counts = prepare.CountClasses(df, "applications")
-    data = _persist(counts.encode(models.assemble(df, ["cpa", "visits"])))
+    data = _persist(models.right_sized(counts.encode(models.assemble(df, ["cpa", "visits"]))))
     try:
         train, test = prepare.split_by_key(data, AD_KEY, seed)
         glm = models.least_squares("applications").fit(train)
-        forest = models.forest_classifier(counts.CODE, seed=seed).fit(train)
+        budget = models.histogram_budget_mb(spark)
+        forest = models.forest_classifier(counts.CODE, seed=seed, max_memory_mb=budget).fit(train)
         scored = glm.transform(test).withColumn("prediction", clamp_count("prediction"))
         scored = forest.copy({forest.getParam("predictionCol"): "_forest_code"}).transform(scored)
         scored = scored.withColumn("forest_prediction", counts.decode(F.col("_forest_code")))
@@ -266,12 +277,13 @@ def glm_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forest_scoring(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Batch forecast: the forest fitted on all rows scores every row."""
-    df = prepared_ad_extract(read_table(spark, tables_dir, "ad_extract"))
+    df = _model_columns(prepared_ad_extract(read_table(spark, tables_dir, "ad_extract")), "applications", ["cpa", "visits"])
     counts = prepare.CountClasses(df, "applications")
     data = counts.encode(models.assemble(df, ["cpa", "visits"]))
-    cached = _persist(data)
+    cached = _persist(models.right_sized(data))
     try:
-        model = models.forest_classifier(counts.CODE, seed=seed).fit(cached)
+        budget = models.histogram_budget_mb(spark)
+        model = models.forest_classifier(counts.CODE, seed=seed, max_memory_mb=budget).fit(cached)
     finally:
         cached.unpersist()
     return model.transform(data).select(
@@ -477,8 +489,10 @@ def _forest_search_table(spark, tables_dir, num_folds, seed):
     df = prepared_ad_extract(read_table(spark, tables_dir, "ad_extract"), ("cpa", "visits", "applications", "age", "num_sources"))
     df = df.withColumn("onet_detail", onet_detail("onetcode"))
     df = prepare.index_categories(df, {"state": "indexed_location", "onet_detail": "indexed_onet"})
+    used = sorted({c for cols in FOREST_FEATURE_SETS.values() for c in cols})
+    df = _model_columns(df, "applications", used)
     counts = prepare.CountClasses(df, "applications")
-    df = counts.encode(_with_sets(df, FOREST_FEATURE_SETS))
+    df = models.right_sized(counts.encode(_with_sets(df, FOREST_FEATURE_SETS)))
     return _with_folds(df, num_folds, seed), counts
 
 
@@ -491,7 +505,7 @@ def forest_search(
     parallelism: int = 16,
 ):
     df, counts = _forest_search_table(spark, tables_dir, num_folds, seed)
-    est = models.forest_classifier(counts.CODE, seed=seed)
+    est = models.forest_classifier(counts.CODE, seed=seed, max_memory_mb=models.histogram_budget_mb(spark))
     trees = list(num_trees) if num_trees else [None]
     candidates = [(k, b, t) for k in FOREST_FEATURE_SETS for b in FOREST_MAX_BINS for t in trees]
     maps = []

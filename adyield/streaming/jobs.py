@@ -30,15 +30,17 @@ from adyield.streaming import tables
 from adyield.streaming.sources import event_stream
 
 # Buckets of the published tables; a micro-batch rewrites only the buckets it
-# touches. Unless given, a job uses the session's shuffle partition count, the
-# parallelism the cluster is already sized for.
+# touches. Unless given, a job uses the session's shuffle partition count,
+# capped at four buckets per core of the cluster.
 DEFAULT_BUCKETS = None
+BUCKETS_PER_CORE = 4
 
 
 def _buckets(spark: SparkSession, buckets: int | None) -> int:
     if buckets:
         return int(buckets)
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(shuffle, BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism), 1)
 
 
 def run_to_end(query) -> None:
