@@ -548,6 +548,8 @@ FAMILY_LINKS = (
 )
 FAMILY_REG_PARAMS = (0.0, 0.025, 0.05, 0.075, 0.1, 0.2, 0.3)
 FAMILY_MAX_ITERS = (5, 10, 1)
+# Iterative fits are chains of short jobs; more of them in flight hides job latency.
+FAMILY_PARALLELISM = 32
 
 
 def glm_family_search(
@@ -593,8 +595,8 @@ def glm_family_search(
             m[est.maxIter] = it
         maps.append(m)
     fitted = tuning.cross_validated_rmse(
-        df, est, maps, "applications", "_fold", num_folds, tolerate_failures=True,
-        feature_columns=_set_columns(AD_GLM_FEATURE_SETS),
+        df, est, maps, "applications", "_fold", num_folds, parallelism=FAMILY_PARALLELISM,
+        tolerate_failures=True, feature_columns=_set_columns(AD_GLM_FEATURE_SETS),
     )
     by_key = dict(zip(distinct, fitted))
     scores = [by_key[fit_key(c)] for c in candidates]
