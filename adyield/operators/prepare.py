@@ -143,6 +143,7 @@ def split_by_key(df: DataFrame, keys: Sequence[str], seed: int = 42, test_fracti
 def label_distribution(df: DataFrame, label: str = "applications") -> DataFrame:
     """Rows and share per distinct label value."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
+    # The window sees one row per distinct label value, never the input rows.
     total = Window.partitionBy()
     return counts.withColumn("share", F.col("rows") / F.sum("rows").over(total))
 
