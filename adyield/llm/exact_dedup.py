@@ -38,6 +38,13 @@ def _hashes(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words[:, 0], words[:, 1], words[:, 2] | np.uint64(1)
 
 
+def _slots(second: np.ndarray, third: np.ndarray, shift: np.ndarray, n: int) -> np.ndarray:
+    """Slots that change independently for every digest as ``shift`` does."""
+    mixed = second + shift * third
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed ^ (mixed >> np.uint64(29))) % np.uint64(n)
+
+
 def displacements(digests: np.ndarray) -> np.ndarray:
     """One number per bucket that sends the distinct ``digests`` to distinct slots
     ``0 .. n-1``. Buckets of one digest name their slot directly, as ``-slot - 1``."""
@@ -61,7 +68,7 @@ def displacements(digests: np.ndarray) -> np.ndarray:
         start, found = 0, -1
         while found < 0:
             tries = np.arange(start, start + 32, dtype=np.uint64)[:, None]
-            slots = (second[keys] + tries * third[keys]) % np.uint64(n)
+            slots = _slots(second[keys], third[keys], tries, n)
             ordered = np.sort(slots, axis=1)
             fits = ~taken[slots].any(axis=1) & (ordered[:, 1:] != ordered[:, :-1]).all(axis=1)
             found = int(fits.argmax()) if fits.any() else -1
@@ -75,7 +82,7 @@ def slots_of(digests: np.ndarray, shifts: np.ndarray, n: int) -> np.ndarray:
     """The slot of each digest; any slot for digests outside the indexed set."""
     first, second, third = _hashes(digests)
     shift = shifts[(first % np.uint64(len(shifts))).astype(np.int64)]
-    hashed = (second + shift.clip(min=0).astype(np.uint64) * third) % np.uint64(n)
+    hashed = _slots(second, third, shift.clip(min=0).astype(np.uint64), n)
     return np.where(shift < 0, -shift - 1, hashed.astype(np.int64))
 
 

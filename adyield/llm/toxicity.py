@@ -19,6 +19,7 @@ from adyield.llm.shared import ship_package
 
 BITS = 20
 BATCH_CHARS = 4_000_000
+UNTRAINED = {0: -4.0}
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -77,26 +78,27 @@ def fit_ftrl(
     alpha: float = 0.3, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0,
 ) -> np.ndarray:
     """Weights of a logistic model over rows of feature numbers."""
-    z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    z, n, penalty = np.zeros(1 << BITS), np.zeros(1 << BITS), np.full(1 << BITS, l1)
+    penalty[0] = 0.0  # the bias may take any value
 
-    def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
+    def weights(z: np.ndarray, n: np.ndarray, l1: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((beta + np.sqrt(n)) / alpha + l2))
 
     for _ in range(epochs):
         for at, label in zip(rows, labels):
             zi, ni = z[at], n[at]
-            w = weights(zi, ni)
+            w = weights(zi, ni, penalty[at])
             step = 1.0 / (1.0 + np.exp(-np.clip(w.sum(), -30, 30))) - label
             z[at] = zi + step - (np.sqrt(ni + step * step) - np.sqrt(ni)) / alpha * w
             n[at] = ni + step * step
-    return weights(z, n)
+    return weights(z, n, penalty)
 
 
 def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000) -> dict[int, float]:
     """Non-zero weights from ``doc_id, text, toxic``; rows without a label are left out.
 
     At most ``max_rows`` rows, the first by a hash of ``doc_id``, are used: the
-    fit is one task of bounded size. Without any usable row every weight is 0.
+    fit is one task of bounded size. Without any usable row, no text counts as toxic.
     """
     ship_package(labelled.sparkSession)
 
@@ -113,7 +115,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000) -> dict[int, float
     place = F.xxhash64("doc_id").alias("place")
     sample = labelled.where(F.col("toxic").isNotNull()).select(place, F.coalesce("text", F.lit("")).alias("text"), "toxic")
     fitted = sample.orderBy("place").limit(max_rows).groupBy().applyInPandas(fit, "feature long, weight double")
-    return {r["feature"]: r["weight"] for r in fitted.collect()}
+    return {r["feature"]: r["weight"] for r in fitted.collect()} or UNTRAINED
 
 
 def toxicity(text: Column, weights: dict[int, float], session) -> Column:
