@@ -80,7 +80,7 @@ def cost_per_application(cost_sum, applications_sum, scale: float = COST_SCALE)
 
 def to_double(c) -> Column:
     """Text to double; text that is not a number becomes NULL in any ANSI mode."""
-    return _col(c).try_cast("double")
+    return F.when(parses_as_number(c), F.trim(_col(c)).try_cast("double"))
 
 
 def fill_missing(c, value: float = FILL_VALUE) -> Column:

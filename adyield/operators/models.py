@@ -62,16 +62,24 @@ def glm(
     )
 
 
+FOREST_MEMORY_MB = 256
+
+
 def forest_classifier(
     label: str,
     features: str = "features",
     num_trees: int = 19,
     max_depth: int = 5,
     max_bins: int = 316,
-    max_memory_mb: int = 4000,
+    max_memory_mb: int = FOREST_MEMORY_MB,
     seed: int = 42,
 ) -> RandomForestClassifier:
-    """Random forest over count classes; ``max_memory_mb`` budgets node histograms."""
+    """Random forest over count classes.
+
+    ``max_memory_mb`` budgets the split histograms of a task. It decides which
+    nodes are split together, and with it how features are drawn, so it is the
+    same in every session.
+    """
     return RandomForestClassifier(
         labelCol=label,
         featuresCol=features,
@@ -85,50 +93,6 @@ def forest_classifier(
     )
 
 
-def _size_mb(text: str) -> float:
-    units = {"k": 1 / 1024, "m": 1.0, "g": 1024.0, "t": 1024.0 * 1024}
-    t = text.strip().lower().rstrip("b")
-    if t and t[-1] in units:
-        return float(t[:-1]) * units[t[-1]]
-    return float(t) / (1024 * 1024)
-
-
-# Share of a task's memory the forest's split histograms may take.
-HISTOGRAM_SHARE = 0.1
-
-
-def histogram_budget_mb(spark, requested: int = 4000, floor: int = 8) -> int:
-    """Per-task memory for forest split histograms: ``requested``, capped at
-    a tenth of the memory per task slot of this session's executors.
-
-    The budget only sets how many tree nodes are split per pass over the
-    data, so the trees do not depend on it; a budget above what a task can
-    hold makes concurrent tasks run the executor out of memory.
-    """
-    sc = spark.sparkContext
-    conf = sc.getConf()
-    if sc.master.startswith("local"):
-        memory = conf.get("spark.driver.memory", "1g")
-        slots = max(sc.defaultParallelism, 1)
-    else:
-        memory = conf.get("spark.executor.memory", "1g")
-        slots = max(int(conf.get("spark.executor.cores", "1")), 1)
-    per_slot = _size_mb(memory) * HISTOGRAM_SHARE / slots
-    return int(max(floor, min(requested, per_slot)))
-
-
-# Training rows per partition for tree ensembles: each partition sends one
-# split histogram per node, so many small partitions multiply that traffic.
-ROWS_PER_FOREST_PARTITION = 1_000_000
-
-
-def right_sized(df: DataFrame, rows: int | None = None, rows_per_partition: int = ROWS_PER_FOREST_PARTITION) -> DataFrame:
-    """Merges partitions (without a shuffle) so each holds about ``rows_per_partition`` rows."""
-    n = df.count() if rows is None else rows
-    target = max(1, -(-n // rows_per_partition))
-    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
-
-
 def linear_prediction(intercept: float, coefficients: Mapping[str, float]) -> Column:
     """``intercept + sum(coef * x)``; NULL when any input is NULL or NaN."""
     expr = F.lit(float(intercept))

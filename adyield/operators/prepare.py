@@ -80,7 +80,8 @@ def frequency_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         [F.col("column_name"), F.col("value").isNull(), F.col("rows").desc(), F.col("value")],
     )
     start = ranked.groupBy("column_name").agg(F.min("_pos").alias("_start"))
-    return ranked.join(start, "column_name").select(
+    # One row per column, however large the dictionary; joining by it would gather a column in one task.
+    return ranked.join(F.broadcast(start), "column_name").select(
         "column_name",
         "value",
         "rows",
@@ -143,9 +144,8 @@ def split_by_key(df: DataFrame, keys: Sequence[str], seed: int = 42, test_fracti
 def label_distribution(df: DataFrame, label: str = "applications") -> DataFrame:
     """Rows and share per distinct label value."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    # The window sees one row per distinct label value, never the input rows.
-    total = Window.partitionBy()
-    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(total))
+    total = counts.agg(F.sum("rows").alias("total"))
+    return counts.crossJoin(F.broadcast(total)).select(label, "rows", (F.col("rows") / F.col("total")).alias("share"))
 
 
 def label_classes(df: DataFrame, label: str) -> int:
@@ -166,8 +166,6 @@ class CountClasses:
     """
 
     CODE = "_class"
-    # Above this many distinct counts the code table is joined without a broadcast hint.
-    BROADCAST_MAX_ROWS = 100_000
 
     def __init__(self, df: DataFrame, label: str):
         self.label = label
@@ -182,8 +180,7 @@ class CountClasses:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Adds the nominal class code; the code table has one row per distinct count."""
-        codes = self.codes if len(self.values) > self.BROADCAST_MAX_ROWS else F.broadcast(self.codes)
-        coded = df.join(codes, self.label)
+        coded = df.join(self.codes, self.label)
         return as_class_label(coded, self.CODE, self.num_classes)
 
     def decode(self, code) -> F.Column:

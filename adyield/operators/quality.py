@@ -149,3 +149,30 @@ def extract_validation(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+DELIVERY_ORDER = (
+    "ingested_at", "jobid", "clientid", "source", "medium", "visitspaid", "visitsorganic",
+    "applicationspaid", "applicationstotal", "bestcost", "timestamp",
+)
+
+
+def deduplicated_events(events: DataFrame) -> DataFrame:
+    """One whole row per event_id: its latest delivery.
+
+    Deliveries of the same time are compared column by column in
+    ``DELIVERY_ORDER``, NULL lowest, and the greatest row stays.
+    """
+    latest = events.groupBy("event_id").agg(F.max(F.struct(*DELIVERY_ORDER)).alias("row"))
+    return latest.select(*(c if c == "event_id" else f"row.{c}" for c in events.columns))
+
+
+def source_normalisation(events: DataFrame) -> DataFrame:
+    """``source, canonical, events`` per distinct source text.
+
+    The canonical name has no tracking suffix (from the first '?'), no white
+    space at either end and no capitals; NULL if nothing remains.
+    """
+    name = F.regexp_replace(F.substring_index("source", "?", 1), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    counts = events.groupBy("source").agg(F.count("*").alias("events"))
+    return counts.select("source", F.nullif(F.lower(name), F.lit("")).alias("canonical"), "events")

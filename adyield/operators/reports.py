@@ -73,10 +73,14 @@ def client_source_spend(events: DataFrame) -> DataFrame:
         F.sum("visitspaid").alias("visits"),
         F.sum("applicationspaid").alias("applications"),
         _spend().alias("spend"),
-    )
-    client = Window.partitionBy("clientid")
-    return out.withColumn("cpa", ratio("spend", "applications")).withColumn(
-        "spend_share", ratio("spend", F.sum("spend").over(client))
+        F.sum("billable_cost").alias("cost"),
+    )
+    # Whole-number costs, so that refunds which cancel a client's spend leave a total of exactly 0.
+    clients = out.groupBy(F.col("clientid").alias("client")).agg(F.sum("cost").alias("client_cost"))
+    joined = out.join(clients, out["clientid"].eqNullSafe(clients["client"]))
+    return joined.select(
+        "clientid", "source", "events", "visits", "applications", "spend",
+        ratio("spend", "applications").alias("cpa"), ratio("cost", "client_cost").alias("spend_share"),
     )
 
 

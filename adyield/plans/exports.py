@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adyield.operators import prepare
 from adyield.operators.rollup import AD_KEY
-from adyield.runtime import fresh_folder
+from adyield.runtime import fresh_folder, path_exists, shared_root
 from adyield.sources.csv import write_csv
 from adyield.sources.tables import read_table
 
@@ -37,6 +37,10 @@ def write_split(
     headerless CSV folders (failing if a folder exists) and returns the rows
     with their ``part``."""
     tagged = df.select(*columns, prepare.keyed_part(AD_KEY, seed, test_fraction).alias("part"))
+    shared_root(df.sparkSession)
+    for path in (train_path, test_path):
+        if path_exists(df.sparkSession, path):
+            raise FileExistsError(f"{path} exists; neither part was written")
     tagged = tagged.checkpoint(eager=True)
     for part, path in (("train", train_path), ("test", test_path)):
         write_csv(tagged.filter(F.col("part") == part).select(*columns), path, header=False)

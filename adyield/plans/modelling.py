@@ -129,30 +129,28 @@ def forest_holdout_on(
     features: Sequence[str] = ("cpa", "visits"),
     seed: int = SEED,
     min_r2: float = FOREST_MIN_R2,
-    max_memory_mb: int = 4000,
 ) -> DataFrame:
     """Random-forest classifier on a keyed ~70/30 split, unrounded and unclamped.
 
     ``classes`` reports the largest count plus one; the forest itself is
     trained on the distinct counts (see ``CountClasses``), which gives the
-    same trees. ``max_memory_mb`` bounds the split histograms a task holds,
-    capped by what the session's task slots can hold.
+    same trees.
     """
     spark = df.sparkSession
-    df = _model_columns(df, label, features)
+    df = _persist(_model_columns(df, label, features))  # read once, here and by every step below
     classes = prepare.label_classes(df, label)
     counts = prepare.CountClasses(df, label)
-    data = _persist(models.right_sized(counts.encode(models.assemble(df, features))))
+    data = _persist(counts.encode(models.assemble(df, features)))
     try:
         train, test = prepare.split_by_key(data, AD_KEY, seed)
-        budget = models.histogram_budget_mb(spark, max_memory_mb)
-        est = models.forest_classifier(counts.CODE, seed=seed, max_memory_mb=budget)
+        est = models.forest_classifier(counts.CODE, seed=seed)
         pred = est.fit(train).transform(test).withColumn("prediction", counts.decode(F.col("prediction")))
         return _holdout_row(
             spark, train.count(), evaluate.regression_metrics(pred, label), min_r2, {"classes": classes}
         )
     finally:
         data.unpersist()
+        df.unpersist()
 
 
 def glm_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,12 +216,11 @@ def model_comparison(spark: SparkSession, tables_dir: str, seed: int = SEED) ->
     """Least squares (clamped) and the forest (unclamped) on one shared split."""
     df = _model_columns(prepared_ad_extract(read_table(spark, tables_dir, "ad_extract")), "applications", ["cpa", "visits"])
     counts = prepare.CountClasses(df, "applications")
-    data = _persist(models.right_sized(counts.encode(models.assemble(df, ["cpa", "visits"]))))
+    data = _persist(counts.encode(models.assemble(df, ["cpa", "visits"])))
     try:
         train, test = prepare.split_by_key(data, AD_KEY, seed)
         glm = models.least_squares("applications").fit(train)
-        budget = models.histogram_budget_mb(spark)
-        forest = models.forest_classifier(counts.CODE, seed=seed, max_memory_mb=budget).fit(train)
+        forest = models.forest_classifier(counts.CODE, seed=seed).fit(train)
         scored = glm.transform(test).withColumn("prediction", clamp_count("prediction"))
         scored = forest.copy({forest.getParam("predictionCol"): "_forest_code"}).transform(scored)
         scored = scored.withColumn("forest_prediction", counts.decode(F.col("_forest_code")))
@@ -280,10 +277,9 @@ def forest_scoring(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Da
     df = _model_columns(prepared_ad_extract(read_table(spark, tables_dir, "ad_extract")), "applications", ["cpa", "visits"])
     counts = prepare.CountClasses(df, "applications")
     data = counts.encode(models.assemble(df, ["cpa", "visits"]))
-    cached = _persist(models.right_sized(data))
+    cached = _persist(data)
     try:
-        budget = models.histogram_budget_mb(spark)
-        model = models.forest_classifier(counts.CODE, seed=seed, max_memory_mb=budget).fit(cached)
+        model = models.forest_classifier(counts.CODE, seed=seed).fit(cached)
     finally:
         cached.unpersist()
     return model.transform(data).select(
@@ -492,7 +488,7 @@ def _forest_search_table(spark, tables_dir, num_folds, seed):
     used = sorted({c for cols in FOREST_FEATURE_SETS.values() for c in cols})
     df = _model_columns(df, "applications", used)
     counts = prepare.CountClasses(df, "applications")
-    df = models.right_sized(counts.encode(_with_sets(df, FOREST_FEATURE_SETS)))
+    df = counts.encode(_with_sets(df, FOREST_FEATURE_SETS))
     return _with_folds(df, num_folds, seed), counts
 
 
@@ -505,7 +501,7 @@ def forest_search(
     parallelism: int = 16,
 ):
     df, counts = _forest_search_table(spark, tables_dir, num_folds, seed)
-    est = models.forest_classifier(counts.CODE, seed=seed, max_memory_mb=models.histogram_budget_mb(spark))
+    est = models.forest_classifier(counts.CODE, seed=seed)
     trees = list(num_trees) if num_trees else [None]
     candidates = [(k, b, t) for k in FOREST_FEATURE_SETS for b in FOREST_MAX_BINS for t in trees]
     maps = []

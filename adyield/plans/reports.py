@@ -158,3 +158,13 @@ def modelling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "indexed_onet",
     )
 
+
+
+def deduplicated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event log with one row per event, its latest delivery."""
+    return quality.deduplicated_events(read_table(spark, tables_dir, "ad_events"))
+
+
+def source_normalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical job-board names behind the raw source texts of the event log."""
+    return quality.source_normalisation(read_table(spark, tables_dir, "ad_events"))

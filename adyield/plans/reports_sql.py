@@ -40,11 +40,11 @@ g AS (
   SELECT clientid, source, count(*)::BIGINT AS events,
          sum(visitspaid)::BIGINT AS visits,
          sum(applicationspaid)::BIGINT AS applications,
-         sum(billable_cost)::DOUBLE / 10000 AS spend
+         sum(billable_cost)::DOUBLE / 10000 AS spend, sum(billable_cost) AS cost
   FROM kept GROUP BY clientid, source)
 SELECT clientid, source, events, visits, applications, spend,
        spend / nullif(applications, 0)::DOUBLE AS cpa,
-       spend / nullif(sum(spend) OVER (PARTITION BY clientid), 0) AS spend_share
+       cost::DOUBLE / nullif(sum(cost) OVER (PARTITION BY clientid), 0)::DOUBLE AS spend_share
 FROM g
 """
 

@@ -30,17 +30,18 @@ from adyield.streaming import tables
 from adyield.streaming.sources import event_stream
 
 # Buckets of the published tables; a micro-batch rewrites only the buckets it
-# touches. Unless given, a job uses the session's shuffle partition count,
-# capped at four buckets per core of the cluster.
+# touches. The first run of a job saves the count beside its table: the one it
+# is given, or else the session's shuffle partition count, capped at four
+# buckets per core of the cluster. Later runs use the saved count.
 DEFAULT_BUCKETS = None
 BUCKETS_PER_CORE = 4
 
 
-def _buckets(spark: SparkSession, buckets: int | None) -> int:
-    if buckets:
-        return int(buckets)
+def _buckets(spark: SparkSession, buckets: int | None, path: str) -> int:
+    """The saved bucket count of the table at ``path``; the first run decides it."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(min(shuffle, BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism), 1)
+    default = max(min(shuffle, BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism), 1)
+    return tables.settled_buckets(spark, path, int(buckets or default))
 
 
 def run_to_end(query) -> None:
@@ -143,8 +144,8 @@ def maintain_client_totals(events: DataFrame, root: str, checkpoint: str, bucket
     touched buckets' per-(client, bucket) partials are recomputed, and the
     client table is rebuilt from the partials alone.
     """
-    buckets = _buckets(events.sparkSession, buckets)
     ads_path = os.path.join(root, "ads")
+    buckets = _buckets(events.sparkSession, buckets, ads_path)
     parts_path = os.path.join(root, "client_parts")
     sources_path = os.path.join(root, "client_sources")
     clients_path = os.path.join(root, "clients")
@@ -204,7 +205,7 @@ def hourly_source_counts(events: DataFrame) -> DataFrame:
 
 
 def maintain_hourly_counts(events: DataFrame, output: str, checkpoint: str, buckets: int | None = DEFAULT_BUCKETS, once: bool = True):
-    buckets = _buckets(events.sparkSession, buckets)
+    buckets = _buckets(events.sparkSession, buckets, output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         tables.upsert(batch.sparkSession, batch, output, ["source", "window_start"], ["source", "window_start"], buckets)
@@ -260,7 +261,7 @@ AD_KEY = ["jobid", "clientid"]
 def write_listing_groups(listings: DataFrame, path: str, buckets: int | None = DEFAULT_BUCKETS) -> None:
     """Collapses the listing feed per ad and code into a table bucketed by ad,
     so each micro-batch reads only the buckets of the ads it changed."""
-    buckets = _buckets(listings.sparkSession, buckets)
+    buckets = _buckets(listings.sparkSession, buckets, path)
     groups = collapse_listings(listings, ("state", "city"))
     groups.withColumn(tables.BUCKET, tables.bucket_of(AD_KEY, buckets)).write.partitionBy(tables.BUCKET).parquet(path)
 
@@ -276,14 +277,14 @@ def maintain_ad_features(
     """Keeps the feature table at ``output`` current as events arrive.
 
     ``groups_path`` holds the listing groups written by
-    ``write_listing_groups`` with the same bucket count. Each micro-batch
+    ``write_listing_groups``, whose bucket count both tables have. Each micro-batch
     recomputes the feature rows of the ads it changed, reading only their
     buckets of the listing groups, and replaces all rows of those ads. Rows
     whose cpa is not valid stay in the table with ``valid = false`` (an ad's
     set of rows never shrinks, so no bucket is ever left stale) and readers
     keep the valid ones.
     """
-    buckets = _buckets(events.sparkSession, buckets)
+    buckets = _buckets(events.sparkSession, buckets, groups_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -8,6 +8,8 @@ skips nor re-reads a file.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adyield.sources.schemas import AD_EVENTS
@@ -19,8 +21,11 @@ def event_stream(
     file_pattern: str = "ad_events*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The event log as a stream with its declared schema."""
-    reader = spark.readStream.schema(AD_EVENTS).option("pathGlobFilter", file_pattern)
+    """The event log as a stream with its declared schema.
+
+    ``file_pattern`` matches event files, or tables stored as folders of files.
+    """
+    reader = spark.readStream.schema(AD_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, file_pattern))

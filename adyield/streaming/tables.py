@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adyield.runtime import path_exists
+
 BUCKET = "bucket"
 
 
@@ -23,11 +25,17 @@ def bucket_of(cols: Sequence[str], buckets: int):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False
-    return True
+    """Whether anything was written to ``path``; a failing store raises its own error."""
+    return path_exists(spark, path)
+
+
+def settled_buckets(spark: SparkSession, path: str, wanted: int) -> int:
+    """The bucket count of the table at ``path``: ``wanted`` when it is first
+    asked for, and ever after the count saved then, whatever the session."""
+    saved = f"{path.rstrip('/')}-buckets"
+    if not path_exists(spark, saved):
+        spark.range(1).select(F.lit(wanted).alias("buckets")).write.parquet(saved)
+    return spark.read.parquet(saved).first()["buckets"]
 
 
 def read_buckets(spark: SparkSession, path: str, touched: Sequence[int]) -> DataFrame | None:
@@ -65,7 +73,8 @@ def write_buckets(df: DataFrame, path: str, reads_target: bool = True) -> None:
     """
     stable = df.checkpoint(eager=True) if reads_target else df
     (
-        stable.write.mode("overwrite")
+        stable.repartition(BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
