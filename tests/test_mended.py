@@ -63,3 +63,11 @@ def test_split_writes_nothing_when_one_part_exists(spark, tmp_path):
 def test_bucket_count_outlives_the_session(spark, tmp_path):
     path = str(tmp_path / "table")
     assert [tables.settled_buckets(spark, path, n) for n in (7, 4, 12)] == [7, 7, 7]
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    from adyield.streaming import jobs
+
+    spark.read.parquet(f"{sf0001}/ad_events.parquet").repartition(3).write.parquet(str(tmp_path / "ad_events.parquet"))
+    got = jobs.stream_billable_events(spark, str(tmp_path))
+    assert got.count() == jobs.stream_billable_events(spark, sf0001).count() > 0
