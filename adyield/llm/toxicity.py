@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from adyield.llm.shared import ship_package
 
 BITS = 20
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 UNTRAINED = {0: -4.0}
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -74,10 +74,11 @@ def batches(texts: pd.Series) -> Iterator[list[str]]:
 
 
 def fit_ftrl(
-    rows: list[np.ndarray], labels: np.ndarray, epochs: int = 3,
+    found: np.ndarray, ends: np.ndarray, labels: np.ndarray, epochs: int = 3,
     alpha: float = 0.3, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0,
 ) -> np.ndarray:
-    """Weights of a logistic model over rows of feature numbers."""
+    """Weights of a logistic model. ``found`` holds the feature numbers of all rows
+    in one array, ``ends`` where each row ends in it."""
     z, n, penalty = np.zeros(1 << BITS), np.zeros(1 << BITS), np.full(1 << BITS, l1)
     penalty[0] = 0.0  # the bias may take any value
 
@@ -85,7 +86,8 @@ def fit_ftrl(
         return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((beta + np.sqrt(n)) / alpha + l2))
 
     for _ in range(epochs):
-        for at, label in zip(rows, labels):
+        for start, end, label in zip([0, *ends[:-1].tolist()], ends.tolist(), labels):
+            at = found[start:end]
             zi, ni = z[at], n[at]
             w = weights(zi, ni, penalty[at])
             step = 1.0 / (1.0 + np.exp(-np.clip(w.sum(), -30, 30))) - label
@@ -104,11 +106,13 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000) -> dict[int, float
 
     def fit(sample: pd.DataFrame) -> pd.DataFrame:
         sample = sample.sort_values(["place", "text"])
-        rows: list[np.ndarray] = []
+        labels, parts, sizes = sample["toxic"].to_numpy(float), [], []
         for batch in batches(sample["text"]):
             owner, found = once(*features(batch))
-            rows += np.split(found.astype(np.int32), np.searchsorted(owner, np.arange(1, len(batch))))
-        weights = fit_ftrl(rows, sample["toxic"].to_numpy(float))
+            parts.append(found.astype(np.int32))
+            sizes.append(np.bincount(owner, minlength=len(batch)))
+        del sample
+        weights = fit_ftrl(np.concatenate(parts), np.cumsum(np.concatenate(sizes)), labels)
         at = np.flatnonzero(weights)
         return pd.DataFrame({"feature": at, "weight": weights[at]})
 
