@@ -62,9 +62,11 @@ def rollup_ad_events(kept: DataFrame) -> DataFrame:
     Returns ``jobid, clientid, sources, num_sources, events, visits,
     visits_organic, applications, billable_cost, latest_epoch``. Sums and the
     latest time skip NULLs and are NULL when every input is NULL.
+
+    Events are summed per ad and source first, in a plain hash aggregation;
+    only those few rows go into the sets of sources.
     """
-    totals = kept.groupBy(*AD_KEY).agg(
-        distinct_sorted("source").alias("_sources"),
+    by_source = kept.groupBy(*AD_KEY, "source").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("visitspaid").alias("visits"),
         F.sum("visitsorganic").alias("visits_organic"),
@@ -72,6 +74,12 @@ def rollup_ad_events(kept: DataFrame) -> DataFrame:
         F.sum("billable_cost").alias("billable_cost"),
         F.max(epoch_micros("timestamp")).alias("_latest_micros"),
     )
+    sums = ("events", "visits", "visits_organic", "applications", "billable_cost")
+    totals = by_source.groupBy(*AD_KEY).agg(
+        distinct_sorted("source").alias("_sources"),
+        *(F.sum(c).alias(c) for c in sums),
+        F.max("_latest_micros").alias("_latest_micros"),
+    )
     return totals.select(
         *AD_KEY,
         join_list("_sources").alias("sources"),

@@ -9,6 +9,7 @@ two folders always agree with the returned rows.
 from __future__ import annotations
 
 import os
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,7 +124,8 @@ def model_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     for seq, (name, run) in enumerate(stages, start=1):
         try:
             r2, passed = run()
-        except Exception:
+        except Exception as error:
+            warnings.warn(f"stage {name} failed: {error}")
             rows.append((name, seq, None, False))
             break
         rows.append((name, seq, r2, passed))

@@ -71,7 +71,7 @@ def _model_columns(df: DataFrame, label: str, features: Sequence[str]) -> DataFr
 
 # ---------------------------------------------------------------- holdouts
 
-def _holdout_row(spark, train_rows: int, metrics: DataFrame, min_r2: float, extra: Mapping | None = None) -> DataFrame:
+def _holdout_row(spark, train_rows: int, metrics: DataFrame, min_r2: float, max_rmse: float | None, extra: Mapping | None = None) -> DataFrame:
     m = metrics.first()
     row = {
         "train_rows": int(train_rows),
@@ -81,7 +81,7 @@ def _holdout_row(spark, train_rows: int, metrics: DataFrame, min_r2: float, extr
         "mae": m["mae"],
         "r2": m["r2"],
     }
-    row["passed"] = bool(row["r2"] is not None and row["r2"] > min_r2)
+    row["passed"] = row["r2"] is not None and row["r2"] > min_r2 and (max_rmse is None or row["rmse"] < max_rmse)
     fields = list(HOLDOUT_SCHEMA.fields)
     if extra:
         row.update(extra)
@@ -96,15 +96,18 @@ def least_squares_holdout(
     features: Sequence[str],
     seed: int = SEED,
     min_r2: float = GLM_MIN_R2,
+    max_rmse: float | None = None,
 ) -> DataFrame:
-    """Least squares on a keyed ~70/30 split, scored with clamped whole-number predictions."""
+    """Least squares on a keyed ~70/30 split, scored with clamped whole-number predictions.
+
+    It passes with an R^2 above ``min_r2`` and, if given, an RMSE below ``max_rmse``."""
     spark = df.sparkSession
     data = _persist(models.assemble(_model_columns(df, label, features), features))
     try:
         train, test = prepare.split_by_key(data, AD_KEY, seed)
         model = models.least_squares(label).fit(train)
         pred = model.transform(test).withColumn("prediction", clamp_count("prediction"))
-        return _holdout_row(spark, train.count(), evaluate.regression_metrics(pred, label), min_r2)
+        return _holdout_row(spark, train.count(), evaluate.regression_metrics(pred, label), min_r2, max_rmse)
     finally:
         data.unpersist()
 
@@ -129,6 +132,7 @@ def forest_holdout_on(
     features: Sequence[str] = ("cpa", "visits"),
     seed: int = SEED,
     min_r2: float = FOREST_MIN_R2,
+    max_rmse: float | None = None,
 ) -> DataFrame:
     """Random-forest classifier on a keyed ~70/30 split, unrounded and unclamped.
 
@@ -146,7 +150,7 @@ def forest_holdout_on(
         est = models.forest_classifier(counts.CODE, seed=seed)
         pred = est.fit(train).transform(test).withColumn("prediction", counts.decode(F.col("prediction")))
         return _holdout_row(
-            spark, train.count(), evaluate.regression_metrics(pred, label), min_r2, {"classes": classes}
+            spark, train.count(), evaluate.regression_metrics(pred, label), min_r2, max_rmse, {"classes": classes}
         )
     finally:
         data.unpersist()
@@ -235,12 +239,15 @@ def model_comparison(spark: SparkSession, tables_dir: str, seed: int = SEED) ->
     finally:
         data.unpersist()
 
+    def rmse(mse):
+        return None if mse is None else mse**0.5
+
     def r2(mse):
         return None if not m["var"] else 1.0 - mse / m["var"]
 
     rows = [
-        ("least_squares", m["n"], m["mse_g"] ** 0.5, r2(m["mse_g"])),
-        ("random_forest", m["n"], m["mse_f"] ** 0.5, r2(m["mse_f"])),
+        ("least_squares", m["n"], rmse(m["mse_g"]), r2(m["mse_g"])),
+        ("random_forest", m["n"], rmse(m["mse_f"]), r2(m["mse_f"])),
     ]
     return spark.createDataFrame(rows, "model string, test_rows bigint, rmse double, r2 double")
 
@@ -429,15 +436,15 @@ def _with_folds(df: DataFrame, num_folds: int, seed: int) -> DataFrame:
     return df.withColumn("_fold", prepare.keyed_fold(AD_KEY, num_folds, seed))
 
 
-def _spend_search(spark, tables_dir, num_folds=3, seed=SEED):
+def _spend_search(spark, tables_dir, num_folds=3, seed=SEED, metric="rmse"):
     df = _with_folds(_with_sets(prepared_spend_extract(read_table(spark, tables_dir, "spend_extract")), SPEND_FEATURE_SETS), num_folds, seed)
     est = models.least_squares("applications")
     candidates = [(k, r) for k in SPEND_FEATURE_SETS for r in REG_PARAMS]
     maps = tuning.param_grid(
         est, {"featuresCol": [f"features{k}" for k in SPEND_FEATURE_SETS], "regParam": list(REG_PARAMS)}
     )
-    scores = tuning.cross_validated_rmse(
-        df, est, maps, "applications", "_fold", num_folds, feature_columns=_set_columns(SPEND_FEATURE_SETS)
+    scores = tuning.cross_validated_scores(
+        df, est, maps, "applications", "_fold", num_folds, feature_columns=_set_columns(SPEND_FEATURE_SETS), metric=metric
     )
     return df, est, candidates, maps, scores
 
@@ -445,15 +452,16 @@ def _spend_search(spark, tables_dir, num_folds=3, seed=SEED):
 def glm_tuned_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (feature set, penalty) candidate with its mean 3-fold RMSE and rank."""
     _, _, candidates, _, scores = _spend_search(spark, tables_dir)
-    ranks = tuning.rank_lowest(scores)
+    ranks = tuning.rank_best(scores)
     rows = [(k, float(r), s, rk) for (k, r), s, rk in zip(candidates, scores, ranks)]
     return spark.createDataFrame(rows, "feature_set bigint, reg_param double, mean_rmse double, rank bigint")
 
 
-def glm_tuned(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """Picks the best candidate by CV, refits it on all rows and gates it on a 30% sample."""
-    df, est, candidates, maps, scores = _spend_search(spark, tables_dir, seed=seed)
-    best = min(range(len(scores)), key=lambda i: (scores[i], i))
+def glm_tuned(spark: SparkSession, tables_dir: str, seed: int = SEED, metric: str = "rmse") -> DataFrame:
+    """Picks the best candidate by the cross-validated ``metric`` (``rmse``, ``mae`` or
+    ``r2``), refits it on all rows and gates it on a 30% sample."""
+    df, est, candidates, maps, scores = _spend_search(spark, tables_dir, seed=seed, metric=metric)
+    best = tuning.rank_best(scores, metric).index(1)
     model = est.copy(maps[best]).fit(df)
     _, sample = prepare.split_by_key(df, AD_KEY, seed)
     pred = model.transform(sample).withColumn("prediction", clamp_count("prediction"))
@@ -473,10 +481,10 @@ def glm_feature_search(spark: SparkSession, tables_dir: str, num_folds: int = 4,
     df = _with_folds(_with_sets(df, AD_GLM_FEATURE_SETS), num_folds, seed)
     est = models.least_squares("applications")
     maps = [{est.featuresCol: f"features{k}"} for k in AD_GLM_FEATURE_SETS]
-    scores = tuning.cross_validated_rmse(
+    scores = tuning.cross_validated_scores(
         df, est, maps, "applications", "_fold", num_folds, feature_columns=_set_columns(AD_GLM_FEATURE_SETS)
     )
-    ranks = tuning.rank_lowest(scores)
+    ranks = tuning.rank_best(scores)
     rows = [(k, s, r) for k, s, r in zip(AD_GLM_FEATURE_SETS, scores, ranks)]
     return spark.createDataFrame(rows, "feature_set bigint, mean_rmse double, rank bigint")
 
@@ -510,10 +518,10 @@ def forest_search(
         if t is not None:
             m[est.numTrees] = t
         maps.append(m)
-    scores = tuning.cross_validated_rmse(
+    scores = tuning.cross_validated_scores(
         df, est, maps, "applications", "_fold", num_folds, parallelism, decode=counts.decode
     )
-    return candidates, scores, tuning.rank_lowest(scores)
+    return candidates, scores, tuning.rank_best(scores)
 
 
 def forest_feature_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -590,13 +598,13 @@ def glm_family_search(
         if it is not None:
             m[est.maxIter] = it
         maps.append(m)
-    fitted = tuning.cross_validated_rmse(
+    fitted = tuning.cross_validated_scores(
         df, est, maps, "applications", "_fold", num_folds, parallelism=FAMILY_PARALLELISM,
         tolerate_failures=True, feature_columns=_set_columns(AD_GLM_FEATURE_SETS),
     )
     by_key = dict(zip(distinct, fitted))
     scores = [by_key[fit_key(c)] for c in candidates]
-    ranks = tuning.rank_lowest(scores)
+    ranks = tuning.rank_best(scores)
     rows = [
         (fam, link, float(reg), it, k, None if s != s else s, r)
         for (fam, link, reg, it, k), s, r in zip(candidates, scores, ranks)

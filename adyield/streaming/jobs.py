@@ -157,10 +157,10 @@ def maintain_client_totals(events: DataFrame, root: str, checkpoint: str, bucket
         if not touched:
             return
         ads = tables.read_buckets(spark, ads_path, touched)
-        tables.write_buckets(client_parts(ads), parts_path, reads_target=False)
+        tables.write_buckets(client_parts(ads), parts_path)
         source_parts = client_source_parts(ads)
         if not source_parts.isEmpty():
-            tables.write_buckets(source_parts, sources_path, reads_target=False)
+            tables.write_buckets(source_parts, sources_path)
         parts = spark.read.parquet(parts_path)
         if tables.table_exists(spark, sources_path):
             sources = spark.read.parquet(sources_path)
@@ -289,13 +289,12 @@ def maintain_ad_features(
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         totals = _totals_columns(batch).withColumn(tables.BUCKET, tables.bucket_of(AD_KEY, buckets))
-        totals = totals.checkpoint(eager=True)
-        touched = tables.touched_buckets(totals)
-        groups = tables.read_buckets(spark, groups_path, touched)
-        if groups is None:
-            return
-        rows = joined_feature_rows(totals.drop(tables.BUCKET), groups.drop(tables.BUCKET))
-        tables.upsert(spark, rows.withColumn("valid", valid_cpa()), output, AD_KEY, AD_KEY, buckets)
+        with tables.held(totals) as totals:
+            groups = tables.read_buckets(spark, groups_path, tables.touched_buckets(totals))
+            if groups is None:
+                return
+            rows = joined_feature_rows(totals.drop(tables.BUCKET), groups.drop(tables.BUCKET))
+            tables.upsert(spark, rows.withColumn("valid", valid_cpa()), output, AD_KEY, AD_KEY, buckets)
 
     return _writer(_ad_state(events), checkpoint, once, "update").foreachBatch(publish).start()
 

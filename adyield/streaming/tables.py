@@ -5,17 +5,20 @@ current value of every key that changed. ``upsert`` replaces those keys in a
 table partitioned by ``bucket``: only the touched buckets are read, merged
 and rewritten (dynamic partition overwrite). Replacing by key with current
 values is idempotent, so a micro-batch replayed after a failure writes the
-same table.
+same table. New buckets are complete in a folder beside the table before the
+old ones go, and the next upsert finishes an overwrite that a crash cut short.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.runtime import path_exists
+from adyield.runtime import child_paths, fresh_folder, mark, path_exists, remove_own
 
 BUCKET = "bucket"
 
@@ -65,15 +68,10 @@ def replace_keys(old: DataFrame | None, changed_keys: DataFrame, new_rows: DataF
     return kept.unionByName(new_rows)
 
 
-def write_buckets(df: DataFrame, path: str, reads_target: bool = True) -> None:
-    """Overwrites exactly the buckets present in ``df``.
-
-    When ``df`` reads the buckets it replaces, it is checkpointed to the
-    shared folder first, so the overwrite reads nothing it deletes.
-    """
-    stable = df.checkpoint(eager=True) if reads_target else df
+def write_buckets(df: DataFrame, path: str) -> None:
+    """Overwrites exactly the buckets present in ``df``, which must not read them."""
     (
-        stable.repartition(BUCKET)
+        df.repartition(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
@@ -81,6 +79,36 @@ def write_buckets(df: DataFrame, path: str, reads_target: bool = True) -> None:
     )
 
 
+def publish_buckets(df: DataFrame, path: str) -> None:
+    """Overwrites the buckets present in ``df``, which may read them, without ever
+    leaving the store with neither their old nor their new rows."""
+    spark = df.sparkSession
+    pending = f"{path.rstrip('/')}-pending/{time.time_ns():020d}"
+    df.write.parquet(pending)
+    mark(spark, f"{pending}/_complete")
+    write_buckets(spark.read.schema(df.schema).parquet(pending), path)
+    remove_own(spark, pending)
+
+
+def finish_publishing(spark: SparkSession, path: str) -> None:
+    """Puts complete buckets in place that an earlier run left pending."""
+    for pending in child_paths(spark, f"{path.rstrip('/')}-pending"):
+        if path_exists(spark, f"{pending}/_complete") and not path_exists(spark, f"{pending}/_published"):
+            write_buckets(spark.read.parquet(pending), path)
+            mark(spark, f"{pending}/_published")
+
+
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` computed once, in a folder of the shared store that goes with the ``with`` block."""
+    path = fresh_folder(df.sparkSession, "stream-batches")
+    df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        remove_own(df.sparkSession, path)
+
+
 def upsert(
     spark: SparkSession,
     changed: DataFrame,
@@ -90,11 +118,10 @@ def upsert(
     buckets: int,
 ) -> list[int]:
     """Replaces the rows of ``changed``'s keys in the table at ``path``."""
-    rows = changed.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
-    rows = rows.checkpoint(eager=True)
-    touched = touched_buckets(rows)
-    if not touched:
-        return []
-    old = read_buckets(spark, path, touched)
-    write_buckets(replace_keys(old, rows.select(*keys), rows, keys), path)
+    finish_publishing(spark, path)
+    with held(changed.withColumn(BUCKET, bucket_of(bucket_keys, buckets))) as rows:
+        touched = touched_buckets(rows)
+        if touched:
+            old = read_buckets(spark, path, touched)
+            publish_buckets(replace_keys(old, rows.select(*keys), rows, keys), path)
     return touched

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import to_double
-from adyield.operators import quality, reports
-from adyield.plans import features
+from adyield.operators import evaluate, models, quality, reports, rollup, tuning
+from adyield.plans import features, modelling
 from adyield.plans.exports import write_split
+from adyield.runtime import path_exists
 from adyield.sources.schemas import AD_EVENTS
+from adyield.sources.tables import read_table
 from adyield.streaming import tables
 
 T = datetime.datetime(2025, 1, 1)
@@ -71,3 +73,70 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/ad_events.parquet").repartition(3).write.parquet(str(tmp_path / "ad_events.parquet"))
     got = jobs.stream_billable_events(spark, str(tmp_path))
     assert got.count() == jobs.stream_billable_events(spark, sf0001).count() > 0
+
+
+def test_publishing_cut_short_is_finished(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+
+    def put(rows):
+        tables.upsert(spark, spark.createDataFrame(rows, "k int, v string"), path, ["k"], ["k"], buckets=2)
+
+    def stored():
+        return {r.k: r.v for r in spark.read.parquet(path).collect()}
+
+    put([(k, "old") for k in range(8)])
+    write = tables.write_buckets
+
+    def crash(df, target):
+        # The worst moment: the old buckets are gone and no new one is in place.
+        write(df.where("k < 0").unionByName(df.limit(1)), target)
+        raise OSError("made-up crash")
+
+    monkeypatch.setattr(tables, "write_buckets", crash)
+    with pytest.raises(OSError):
+        put([(1, "new"), (2, "new")])
+    monkeypatch.setattr(tables, "write_buckets", write)
+    assert len(stored()) < 8
+    put([(1, "new"), (2, "new")])
+    assert stored() == {k: "new" if k in (1, 2) else "old" for k in range(8)}
+    put([(1, "newer")])
+    assert stored()[1] == "newer" and len(stored()) == 8
+
+
+def test_batches_leave_no_files(spark, tmp_path):
+    with tables.held(spark.range(3)) as rows:
+        folder = rows.inputFiles()[0].rsplit("/", 1)[0]
+        assert rows.count() == 3 and path_exists(spark, folder)
+    assert not path_exists(spark, folder)
+
+
+def test_search_metrics(spark):
+    df = spark.createDataFrame([(1.0, 1.0, 2.0), (2.0, 2.0, 2.0), (3.0, 3.0, 2.0)], "y double, exact double, flat double")
+    both = [F.col("exact"), F.col("flat")]
+    assert evaluate.metric_values(df, "y", both, "r2") == [1.0, 0.0]
+    assert evaluate.metric_values(df, "y", both, "mae") == pytest.approx([0.0, 2 / 3])
+    assert tuning.rank_best([0.2, 0.9, float("nan"), 0.9], "r2") == [3, 1, None, 1]
+    assert tuning.rank_best([0.2, 0.9, float("nan"), 0.9], "mae") == [1, 2, None, 2]
+
+
+def test_unrelated_failures_stop_a_search(spark):
+    data = models.assemble(spark.createDataFrame([(1.0, 2.0, 0), (2.0, 3.0, 1)], "x double, y double, fold int"), ["x"])
+
+    class Lost(type(models.glm("y"))):
+        def fit(self, *_):
+            raise RuntimeError("made-up loss of an executor")
+
+    with pytest.raises(RuntimeError):
+        tuning.cross_validated_scores(data, Lost(labelCol="y"), [{}], "y", "fold", 2, tolerate_failures=True)
+
+
+def test_rmse_limit_of_the_gate(spark, sf001):
+    table = modelling.prepared_ad_extract(read_table(spark, sf001, "ad_extract"))
+    passed = [modelling.least_squares_holdout(table, "applications", ["cpa", "visits"], min_r2=-9.0, max_rmse=m).first().passed for m in (None, 1e9, 0.0)]
+    assert passed == [True, True, False]
+
+
+def test_sources_of_an_ad_are_summed_once(spark):
+    log = events(spark, [{"source": "b", "visitspaid": 2}, {"source": "a"}, {"source": "b", "visitspaid": None}, {"source": None, "bestcost": 5}])
+    got = rollup.rollup_ad_events(rollup.kept_cpa_events(log)).first()
+    assert (got.sources, got.num_sources, got.events, got.visits, got.billable_cost) == ("a, b", 2, 4, 4, 5)

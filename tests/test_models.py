@@ -145,9 +145,9 @@ def test_failed_candidates_are_kept_unranked(spark):
     data = models.assemble(df, ["x"])
     est = models.glm("y")
     maps = [{est.family: "gaussian"}, {est.family: "gamma", est.link: "log"}]
-    scores = tuning.cross_validated_rmse(data, est, maps, "y", "fold", 2, tolerate_failures=True)
+    scores = tuning.cross_validated_scores(data, est, maps, "y", "fold", 2, tolerate_failures=True)
     assert scores[0] == scores[0] and math.isnan(scores[1])
-    assert tuning.rank_lowest(scores) == [1, None]
+    assert tuning.rank_best(scores) == [1, None]
 
 
 def test_label_distribution_laws(spark, sf001):
