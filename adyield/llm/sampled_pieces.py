@@ -19,7 +19,7 @@ from adyield.llm.shared import ship_package
 from adyield.llm.token_counts import load_model
 
 SPACE = "▁"
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
 FALLBACK_SHARE = 1e-6
 
 
@@ -177,10 +177,18 @@ def distinct_words(texts: list[str]) -> tuple[np.ndarray, ...]:
     begins[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
     starts = np.flatnonzero(begins)
     lengths = np.diff(starts, append=len(codes))
-    offset = (np.arange(len(codes)) - np.repeat(starts, lengths)).astype(np.uint64)
-    mixed = (codes + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + offset * np.uint64(0xC2B2AE3D27D4EB4F)
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    _, at, of = np.unique(np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), starts), return_index=True, return_inverse=True)
+    # In place: these arrays have a number for each character.
+    offset = np.arange(len(codes), dtype=np.uint64)
+    offset -= np.repeat(starts.astype(np.uint64), lengths)
+    offset *= np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = codes.astype(np.uint64)
+    mixed += np.uint64(1)
+    mixed *= np.uint64(0x9E3779B97F4A7C15)
+    mixed += offset
+    mixed ^= np.right_shift(mixed, np.uint64(29), out=offset)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= np.right_shift(mixed, np.uint64(32), out=offset)
+    _, at, of = np.unique(np.add.reduceat(mixed, starts), return_index=True, return_inverse=True)
     counts = np.diff(np.searchsorted(starts, np.concatenate([[0], np.cumsum(sizes)])))
     chosen = lengths[at]
     ramp = np.arange(int(chosen.sum())) - np.repeat(np.cumsum(chosen) - chosen, chosen)
