@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -254,20 +255,24 @@ def sample_pieces(text: Column, key: Column, model_path: str, temperature: float
     """
     ship_package(SparkSession.active())
 
-    @F.pandas_udf("pieces array<int>, lossless boolean")
-    def sample(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
-        known, seeds = vocabulary(model_path, temperature), keys.to_numpy(np.int64).view(np.uint64)
-        found: list[np.ndarray] = []
+    # Arrow in and out: only the texts of one small batch become Python strings at a time.
+    @F.arrow_udf("pieces array<int>, lossless boolean")
+    def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        known, seeds = vocabulary(model_path, temperature), keys.to_numpy(zero_copy_only=False).view(np.uint64)
+        ids, sizes, lossless = [np.zeros(0, np.int32)], [0], []
         waiting: list[str] = []
         chars = 0
-        for text in texts:
-            waiting.append(text)
-            chars += len(text)
-            if chars >= BATCH_CHARS:
-                found += sample_batch(waiting, seeds[len(found) : len(found) + len(waiting)], known)
+        for at, text in enumerate(texts, start=1):
+            waiting.append(text.as_py())
+            chars += len(waiting[-1])
+            if chars >= BATCH_CHARS or at == len(texts):
+                found = sample_batch(waiting, seeds[at - len(waiting) : at], known)
+                ids.append(np.concatenate(found))
+                sizes += map(len, found)
+                lossless += [decode(i, known) == t for i, t in zip(found, waiting)]
                 waiting, chars = [], 0
-        found += sample_batch(waiting, seeds[len(found) :], known)
-        return pd.DataFrame({"pieces": found, "lossless": [decode(i, known) == t for i, t in zip(found, texts)]})
+        pieces = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+        return pa.StructArray.from_arrays([pieces, pa.array(lossless, pa.bool_())], ["pieces", "lossless"])
 
     return sample(F.coalesce(text, F.lit("")), F.xxhash64(key, F.lit(seed)))
 
