@@ -83,6 +83,12 @@ def to_double(c) -> Column:
     return F.when(parses_as_number(c), F.trim(_col(c)).try_cast("double"))
 
 
+def finite(c) -> Column:
+    """The number, or NULL for NaN and infinities."""
+    x = _col(c)
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
+
+
 def fill_missing(c, value: float = FILL_VALUE) -> Column:
     """Replaces NULL and NaN by ``value``."""
     x = _col(c)
@@ -130,8 +136,8 @@ def clamp_count(prediction) -> Column:
     return F.when(r <= 0, F.lit(0.0)).otherwise(r)
 
 
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_SPECIAL = r"^[+-]?(nan|inf|infinity)$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_SPECIAL = r"^[+-]?(nan|inf|infinity)\z"
 _NAN = r"^[+-]?nan$"
 
 

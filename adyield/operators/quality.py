@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import epoch_micros, parses_as_nan, parses_as_number, utc_day
+from adyield.functions.columns import epoch_micros, finite, parses_as_nan, parses_as_number, utc_day
 from adyield.operators.rollup import AD_KEY
+from adyield.runtime import shared_root
 
 MICROS_PER_HOUR = 3600 * 1_000_000
 LATE_AFTER_MICROS = 24 * MICROS_PER_HOUR
@@ -176,3 +177,51 @@ def source_normalisation(events: DataFrame) -> DataFrame:
     name = F.regexp_replace(F.substring_index("source", "?", 1), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     counts = events.groupBy("source").agg(F.count("*").alias("events"))
     return counts.select("source", F.nullif(F.lower(name), F.lit("")).alias("canonical"), "events")
+
+
+def feature_drift(training: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How far the values of each feature have moved between two sets of rows.
+
+    One row per feature: ``training_rows, current_rows`` (finite values),
+    ``training_mean, current_mean``, and ``distance``, the largest difference
+    between the two cumulative shares (Kolmogorov-Smirnov). Means and the
+    distance are NULL where a set they need has no values.
+    """
+    names = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in features)
+
+    def values(df: DataFrame, training: int) -> DataFrame:
+        stacked = df.selectExpr(f"stack({len(features)}, {names}) AS (feature, value)")
+        return stacked.select("feature", finite("value").alias("value"), F.lit(training).alias("t"), F.lit(1 - training).alias("c"))
+
+    counts = (
+        values(training, 1).unionByName(values(current, 0)).where(F.col("value").isNotNull())
+        .groupBy("feature", "value").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
+    )
+    # Running totals over a distributed sort: each sorted part sums its own values and adds the totals of the parts before.
+    shared_root(training.sparkSession)
+    parts = counts.orderBy("feature", "value").withColumn("part", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = parts.groupBy("feature", "part").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
+    offsets = per_part.select("feature", "part", *(F.coalesce(F.sum(x).over(before), F.lit(0)).alias(f"{x}_before") for x in "tc"))
+    totals = parts.groupBy("feature").agg(
+        F.sum("t").alias("training_rows"),
+        F.sum("c").alias("current_rows"),
+        F.try_divide(F.sum(F.col("value") * F.col("t")), F.sum("t")).alias("training_mean"),
+        F.try_divide(F.sum(F.col("value") * F.col("c")), F.sum("c")).alias("current_mean"),
+    )
+    so_far = Window.partitionBy("feature", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    running = parts.select("feature", "part", *(F.sum(x).over(so_far).alias(x) for x in "tc")).join(offsets, ["feature", "part"])
+    shares = running.join(totals, "feature").select(
+        "feature",
+        F.abs(
+            F.try_divide(F.col("t") + F.col("t_before"), F.col("training_rows"))
+            - F.try_divide(F.col("c") + F.col("c_before"), F.col("current_rows"))
+        ).alias("gap"),
+    )
+    every = training.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    largest = shares.groupBy("feature").agg(F.max("gap").alias("distance"))
+    return every.join(totals, "feature", "left").join(largest, "feature", "left").select(
+        "feature",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("training_rows", "current_rows")),
+        "training_mean", "current_mean", "distance",
+    )

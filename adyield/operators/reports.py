@@ -214,3 +214,55 @@ def hourly_source_visits(events: DataFrame) -> DataFrame:
         F.sum("visitspaid").alias("visits"),
         F.sum("applicationspaid").alias("applications"),
     )
+
+
+def repeated_delivery_cost(events: DataFrame, unique_events: DataFrame) -> DataFrame:
+    """Billable cost per client and UTC month with and without repeated deliveries.
+
+    ``unique_events`` has one row per event of ``events``. Costs are in
+    1/10,000 currency units; NULL clients and months are groups of their own.
+    """
+    def kept(df: DataFrame, count: str, cost: str) -> DataFrame:
+        month = utc_month("timestamp").alias("month")
+        return kept_cpa_events(df).select("clientid", month, F.lit(1).alias(count), F.col("billable_cost").alias(cost))
+
+    both = kept(events, "deliveries", "delivered_cost").unionByName(kept(unique_events, "events", "cost"), allowMissingColumns=True)
+    sums = ("deliveries", "events", "delivered_cost", "cost")
+    out = both.groupBy("clientid", "month").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums))
+    return out.withColumn("overstated_cost", F.col("delivered_cost") - F.col("cost"))
+
+
+def listing_periods(listings: DataFrame) -> DataFrame:
+    """The listing in force of each ad over time: ``jobid, clientid, state, onetcode,
+    since, until`` (NULL for the latest). Of records created at the same time the
+    greatest ``listing_id`` counts."""
+    dated = listings.where(F.col("datecreatedclient").isNotNull())
+    latest = dated.groupBy(*AD_KEY, F.col("datecreatedclient").alias("since")).agg(
+        F.max(F.struct("listing_id", "state", "onetcode")).alias("row")
+    )
+    until = F.lead("since").over(Window.partitionBy(*AD_KEY).orderBy("since"))
+    return latest.select(*AD_KEY, "row.state", "row.onetcode", "since", until.alias("until"))
+
+
+def spend_by_listing_in_force(events: DataFrame, listings: DataFrame) -> DataFrame:
+    """CPA totals by state and occupation group of the listing that was in force at each event.
+
+    Every kept event counts once, also those without a listing (``listed`` is false).
+    """
+    kept = kept_cpa_events(events).select(*AD_KEY, "timestamp", "visitspaid", "applicationspaid", "billable_cost")
+    periods = listing_periods(listings).withColumn("in_force", F.lit(True))
+    at = F.col("timestamp")
+    met = (
+        (kept["jobid"] == periods["jobid"]) & (kept["clientid"] == periods["clientid"])
+        & (at >= F.col("since")) & (F.col("until").isNull() | (at < F.col("until")))
+    )
+    placed = kept.join(periods, met, "left")
+    out = placed.groupBy(
+        F.coalesce("in_force", F.lit(False)).alias("listed"), "state", major_group("onetcode").alias("major_group")
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("visitspaid").alias("visits"),
+        F.sum("applicationspaid").alias("applications"),
+        _spend().alias("spend"),
+    )
+    return out.withColumn("cpa", ratio("spend", "applications"))

@@ -159,7 +159,6 @@ def modelling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-
 def deduplicated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event log with one row per event, its latest delivery."""
     return quality.deduplicated_events(read_table(spark, tables_dir, "ad_events"))
@@ -168,3 +167,23 @@ def deduplicated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_normalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical job-board names behind the raw source texts of the event log."""
     return quality.source_normalisation(read_table(spark, tables_dir, "ad_events"))
+
+
+def repeated_delivery_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client and month: how much repeated deliveries overstate CPA spend."""
+    events = _events(spark, tables_dir)
+    return reports.repeated_delivery_cost(events, quality.deduplicated_events(events))
+
+
+def spend_by_listing_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPA spend by state and occupation group, each event under the listing in force at its time."""
+    return reports.spend_by_listing_in_force(_events(spark, tables_dir), read_table(spark, tables_dir, "job_listings"))
+
+
+DRIFT_FEATURES = ("visits", "applications", "age", "cpa")
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far today's features have moved from the extract that models were trained on."""
+    training = read_table(spark, tables_dir, "ad_extract").select(*(to_double(c).alias(c) for c in DRIFT_FEATURES))
+    return quality.feature_drift(training, feature_extract(spark, tables_dir), DRIFT_FEATURES)

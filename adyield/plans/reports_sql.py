@@ -4,7 +4,7 @@ Each constant is a query over views named like the tables; tests compare the
 Spark jobs with these results.
 """
 
-from adyield.plans.features_sql import KEPT_EVENTS_SQL
+from adyield.plans.features_sql import AD_FEATURE_EXTRACT_SQL, KEPT_EVENTS_SQL
 
 # UTC calendar date of a timestamp column.
 _DAY = "CAST(make_timestamp(epoch_us({c})) AS DATE)"
@@ -244,3 +244,85 @@ LEFT JOIN d ci ON ci.column_name = 'city' AND ci.value IS NOT DISTINCT FROM p.ci
 LEFT JOIN d o ON o.column_name = 'onet_detail' AND o.value IS NOT DISTINCT FROM p.onet_detail
 """
 
+_DEDUPLICATED = """
+SELECT * EXCLUDE (n) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at DESC,
+      jobid DESC NULLS LAST, clientid DESC NULLS LAST, source DESC NULLS LAST, medium DESC NULLS LAST,
+      visitspaid DESC NULLS LAST, visitsorganic DESC NULLS LAST, applicationspaid DESC NULLS LAST,
+      applicationstotal DESC NULLS LAST, bestcost DESC NULLS LAST, "timestamp" DESC NULLS LAST) AS n
+  FROM ad_events)
+WHERE n = 1
+"""
+
+_COST = "CASE WHEN applicationspaid = 0 THEN 0 ELSE bestcost END"
+
+
+def _monthly_cost(events: str, count: str, cost: str) -> str:
+    return f"""
+SELECT clientid, date_trunc('month', {_DAY.format(c='"timestamp"')})::DATE AS month,
+       count(*) AS {count}, coalesce(sum({_COST}), 0) AS {cost}
+FROM ({events}) WHERE jobid != '' AND medium = 'CPA' GROUP BY ALL"""
+
+
+REPEATED_DELIVERY_COST_SQL = f"""
+WITH a AS ({_monthly_cost('FROM ad_events', 'deliveries', 'delivered_cost')}),
+     b AS ({_monthly_cost(_DEDUPLICATED, 'events', 'cost')})
+SELECT a.clientid, a.month, deliveries::BIGINT, coalesce(events, 0)::BIGINT, delivered_cost::BIGINT,
+       coalesce(cost, 0)::BIGINT, (delivered_cost - coalesce(cost, 0))::BIGINT
+FROM a LEFT JOIN b ON a.clientid IS NOT DISTINCT FROM b.clientid AND a.month IS NOT DISTINCT FROM b.month
+"""
+
+SPEND_BY_LISTING_IN_FORCE_SQL = f"""
+WITH kept AS (
+  SELECT row_number() OVER () AS n, *, {_COST} AS cost FROM ad_events WHERE jobid != '' AND medium = 'CPA'),
+placed AS (
+  SELECT k.n, arg_max(struct_pack(s := l.state, o := l.onetcode), (l.datecreatedclient, l.listing_id)) AS l
+  FROM kept k JOIN job_listings l
+    ON k.jobid = l.jobid AND k.clientid = l.clientid AND l.datecreatedclient <= k."timestamp"
+  GROUP BY k.n)
+SELECT p.n IS NOT NULL AS listed, p.l.s AS state,
+       CASE WHEN regexp_matches(p.l.o, '^[0-9][0-9]-') THEN p.l.o[1:2] END AS major_group,
+       count(*)::BIGINT, sum(visitspaid)::BIGINT, sum(applicationspaid)::BIGINT, sum(cost)::DOUBLE / 10000,
+       sum(cost)::DOUBLE / 10000 / nullif(sum(applicationspaid), 0)
+FROM kept LEFT JOIN placed p USING (n) GROUP BY ALL
+"""
+
+
+def _finite(column: str) -> str:
+    number = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    value = f"CASE WHEN regexp_full_match(trim({column}), '{number}') THEN TRY_CAST(trim({column}) AS DOUBLE) END"
+    return f"CASE WHEN isfinite({value}) THEN {value} END"
+
+
+EXTRACT_INTAKE_SQL = f"""
+WITH typed AS (
+  SELECT jobid, clientid, onetcode,
+         {", ".join(f"{_finite(c)} AS {c}" for c in ("applications", "cpa", "visits", "age", "num_sources"))}
+  FROM ad_extract)
+SELECT *, concat_ws(', ', CASE WHEN applications IS NULL THEN 'applications' END,
+                    CASE WHEN cpa IS NULL THEN 'cpa' END, CASE WHEN visits IS NULL THEN 'visits' END) AS bad_columns,
+       bad_columns = '' AS accepted
+FROM typed
+"""
+
+
+def _drift(feature: str) -> str:
+    return f"""
+SELECT '{feature}' AS feature,
+       (SELECT count(v) FROM old_{feature})::BIGINT, (SELECT count(v) FROM new_{feature})::BIGINT,
+       (SELECT avg(v) FROM old_{feature}), (SELECT avg(v) FROM new_{feature}),
+       (SELECT max(abs(o / (SELECT count(v) FROM old_{feature}) - n / (SELECT count(v) FROM new_{feature}))) FROM (
+          SELECT sum(count(*) FILTER (old)) OVER (ORDER BY v) AS o, sum(count(*) FILTER (NOT old)) OVER (ORDER BY v) AS n
+          FROM (SELECT v, true AS old FROM old_{feature} UNION ALL SELECT v, false FROM new_{feature}) GROUP BY v))"""
+
+
+_DRIFT_FEATURES = ("visits", "applications", "age", "cpa")
+_DRIFT_SETS = ",\n".join(
+    f"old_{f} AS (SELECT {_finite(f)} AS v FROM ad_extract WHERE v IS NOT NULL), "
+    f"new_{f} AS (SELECT {f}::DOUBLE AS v FROM today WHERE isfinite({f}::DOUBLE))"
+    for f in _DRIFT_FEATURES
+)
+
+FEATURE_DRIFT_SQL = (
+    f"WITH today AS MATERIALIZED ({AD_FEATURE_EXTRACT_SQL}), {_DRIFT_SETS}" + " UNION ALL ".join(map(_drift, _DRIFT_FEATURES))
+)

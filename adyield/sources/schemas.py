@@ -64,3 +64,5 @@ TABLE_SCHEMAS = {
     "presplit_train": PRESPLIT,
     "presplit_test": PRESPLIT,
 }
+
+TEXT_EXTRACTS = ("ad_extract", "spend_extract", "presplit_train", "presplit_test")
