@@ -239,6 +239,12 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, rows, empty):
     assert len(loads) == 10 and max(loads.values()) - min(loads.values()) <= 0.01 * max(loads.values())
     hot = Counter(r.shard for r in got if r.doc_id >= 9000)
     assert sum(n for _, n in hot.most_common(4)) > 0.6 * 2000  # too large for one shard, yet not scattered
+    homes = {}
+    for r in got:
+        homes.setdefault((r.text_crc32, r.size), set()).add(r.shard)
+    copied = {t: len(s) for t, s in homes.items() if t[0] != zlib.crc32(b"hot text")}
+    assert set(copied.values()) == {1}  # no other group is split
+    assert len(hot) == math.ceil(2000 * 24 / (sum(loads.values()) / 10))
     assert sharding.shard_documents(empty).count() == 0
 
 
