@@ -133,23 +133,48 @@ def test_spot_signatures_and_likeness(spark):
     a, b = PROSE * 2 + "a small end of it all", PROSE + "and the moon over a quiet lake shone for hours"
     got = spark.createDataFrame([(a, b)], "a string, b string").select(
         spot_signatures.signatures(F.col("a")).alias("a"), spot_signatures.signatures(F.col("b")).alias("b")
-    ).select(F.size("a"), F.size("b"), spot_signatures.likeness(F.col("a"), F.col("b")), spot_signatures.likeness(F.col("a"), F.col("b"), 0.99)).first()
+    ).select(F.size("a.spots"), F.size("b.spots"), spot_signatures.likeness(F.col("a"), F.col("b")), spot_signatures.likeness(F.col("a"), F.col("b"), 0.99)).first()
     x, y = spots_of(a), spots_of(b)
     assert min(len(x), len(y)) >= spot_signatures.FEW_SPOTS
     assert tuple(got)[:2] == (len(x), len(y)) and math.isclose(got[2], len(x & y) / len(x | y))
 
 
+def test_likeness_compares_sets_of_one_kind(spark):
+    spots = "the red fox of green hills in deep snow on high roads to far towns with old gates by night rain "
+    pairs = [
+        (spots, spots.replace(" with", "").replace(" by", "").replace(" to far", " far"), 1.0),  # spots on both sides of the limit
+        ("今天天气很好我们去公园散步", "今天天气很好我们去公园跑步", 0.8),
+        ("東京の天気は晴れです", "東京の天気は雨です", 0.5),
+        ("วันนี้อากาศดีมาก", "วันนี้อากาศร้อนมาก", 0.5),
+    ]
+    a, b = (spot_signatures.signatures(F.col(c)) for c in "ab")
+    got = spark.createDataFrame(pairs, "a string, b string, least double").select("least", spot_signatures.likeness(a, b).alias("found"), F.size(a["spots"]), F.size(b["spots"])).collect()
+    assert got[0][2] >= spot_signatures.FEW_SPOTS > got[0][3]
+    assert all(r.found >= r.least for r in got)
+
+
 def test_spot_near_duplicates_equal_brute_force(spark, docs, rows, empty):
-    sets = {tuple(r) for r in docs.select("doc_id", spot_signatures.signatures(F.col("text")).cast("string")).collect()}
-    rows = [(i, frozenset(s.strip("[]").split(", "))) for i, s in sets if i is not None]
-    alike = {(i, j) for (i, x), (j, y) in itertools.product(rows, rows) if len(x & y) >= 0.8 * len(x | y) - 1e-9}
-    root = {i: i for i, _ in rows}
+    # Made-up texts with fewer spots than the limit, close to others with more.
+    few = "the red fox of green hills in deep snow on high roads to far towns with old gates by night rain "
+    more = [(900, few), (901, few.replace(" with", "").replace(" by", "").replace(" to far", " far")), (902, few.replace("red", "the red")), (903, few.replace("rain", "wind"))]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
+    docs = docs.dropDuplicates(["doc_id"]).where("doc_id is not null")
+    found = docs.select("doc_id", spot_signatures.signatures(F.col("text")).alias("s")).collect()
+    rows = [(r.doc_id, frozenset(r.s.spots), frozenset(r.s.words)) for r in found]
+
+    def close(a, b):
+        x, y = a[1:2] + b[1:2] if min(len(a[1]), len(b[1])) >= spot_signatures.FEW_SPOTS else a[2:] + b[2:]
+        return len(x & y) >= 0.8 * len(x | y) - 1e-9
+
+    alike = {(a[0], b[0]) for a, b in itertools.product(rows, rows) if close(a, b)}
+    assert (900, 901) in alike
+    root = {i: i for i, *_ in rows}
     for _ in rows:
         for i, j in alike:
             root[i] = root[j] = min(root[i], root[j])
-    got = spot_signatures.near_duplicates(docs.dropDuplicates(["doc_id"]).where("doc_id is not null")).collect()
+    got = spot_signatures.near_duplicates(docs).collect()
     assert {r.doc_id: r.class_id for r in got} == root
-    assert {r.doc_id: r.links for r in got} == {i: sum(a == i for a, _ in alike) - 1 for i, _ in rows}
+    assert {r.doc_id: r.links for r in got} == {i: sum(a == i for a, _ in alike) - 1 for i, *_ in rows}
     assert spot_signatures.near_duplicates(empty).count() == 0
 
 
