@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +41,10 @@ def bigrams(words: list[str]) -> Counter:
     return Counter(zip(words, words[1:]))
 
 
-def dice(a: Counter, b: Counter) -> float:
-    """Dice coefficient of two bags of bigrams, 0 to 1."""
-    size = a.total() + b.total()
-    return 2.0 * (a & b).total() / size if size else 0.0
-
-
 class Scanner:
     """Finds the stretches of a text that resemble licence templates.
 
-    Two bags reach a coefficient of ``least`` only if the smaller one, and the
+    Likeness is the Dice coefficient of two bags of bigrams, 0 to 1. Two bags reach a coefficient of ``least`` only if the smaller one, and the
     pairs they share, number at least ``least / (2 - least)`` times the larger
     one. A template is compared only where so many of its pairs lie within a
     stretch of a size that this bound allows.
@@ -65,6 +60,35 @@ class Scanner:
                 self.known.setdefault(pair, []).append(number)
         self.firsts = {first for first, _ in self.known}
 
+    def stretches(self, number: int, places: list[int], words: list[str]) -> list[tuple]:
+        """For each end that the bound allows, the stretch with the best of all starts,
+        if it reaches ``least``. ``places`` are those of the template's pairs in ``words``."""
+        name, bag, size = self.templates[number]
+        bound = self.least / (2 - self.least)
+        if len(places) < size * bound - 1e-9:
+            return []
+        at = np.array(places)
+        lows = np.searchsorted(at, at - int(size / bound + 1e-9), side="right")
+        ends = np.flatnonzero(np.arange(len(at)) - lows + 1 >= size * bound - 1e-9)
+        if not len(ends):
+            return []
+        # shared[i] counts the pairs that the template shares with the stretch from hit i to the current end.
+        found, wanted, seen, shared = [], set(ends.tolist()), {}, np.zeros(len(at), np.int64)
+        for end in range(int(lows[ends[0]]), int(ends[-1]) + 1):
+            pair = (words[places[end]], words[places[end] + 1])
+            same = seen.setdefault(pair, [])
+            same.append(end)
+            # Longer stretches already hold the pair as often as the template does.
+            new = same[-bag[pair] - 1] + 1 if len(same) > bag[pair] else 0
+            shared[max(new, lows[end]) : end + 1] += 1
+            if end in wanted:
+                low = int(lows[end])
+                likeness = 2.0 * shared[low : end + 1] / (places[end] - at[low : end + 1] + 1 + size)
+                best = int(likeness.argmax())
+                if likeness[best] >= self.least:
+                    found.append((-float(likeness[best]), -size, places[low + best], places[end] + 2, name))
+        return found
+
     def scan(self, text: str) -> list[tuple[str, float, str]]:
         """``(licence, coefficient, notice)`` of each notice, the likest first. Where
         notices overlap, the likest one counts."""
@@ -75,17 +99,7 @@ class Scanner:
                 hits.setdefault(number, []).append(at)
         found = []
         for number, places in hits.items():
-            name, bag, size = self.templates[number]
-            bound = self.least / (2 - self.least)
-            for width in {size, int(size / bound)}:
-                start = 0
-                for end, last in enumerate(places):
-                    while last - places[start] >= width:
-                        start += 1
-                    if end - start + 1 >= size * bound:
-                        likeness = dice(bigrams(words[places[start] : last + 2]), bag)
-                        if likeness >= self.least:
-                            found.append((-likeness, -size, places[start], last + 2, name))
+            found += self.stretches(number, places, words)
         taken, out = [], []
         for likeness, _, start, end, name in sorted(found):
             if all(end <= a or start >= b for a, b in taken):

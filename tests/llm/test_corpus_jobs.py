@@ -115,6 +115,16 @@ def test_licence_scan_finds_notices_anywhere(spark, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_licence_notice_is_found_after_shared_words():
+    first = licences.TEMPLATES[3][1].split(" The above copyright")[0]
+    scanner = licences.Scanner(licences.TEMPLATES, 0.8)
+    alone = scanner.scan(first)
+    assert alone[0][0] == "MIT" and alone[0][1] > 0.8
+    for gap in range(30):
+        found = scanner.scan("some of the " + "plain " * gap + first + " other text")
+        assert len(found) == 1 and found[0][0] == "MIT" and found[0][1] >= alone[0][1]
+
+
 def spots_of(text, chain=2):
     """Signatures as word tuples, by a plain walk over the words."""
     import re
