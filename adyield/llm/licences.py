@@ -10,8 +10,25 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adyield.llm.licence_texts import FULL_TEXTS
 from adyield.llm.shared import ship_package
 
+# The standard header of source files under a GNU licence.
+GNU_HEADER = (
+    "{work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} as published by "
+    "the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+)
+GNU_LICENCES = (
+    ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+)
+CREATIVE_COMMONS = (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+
 # Short notices that name a licence, and the standard text of licences that are usually quoted in full.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -32,6 +49,13 @@ TEMPLATES = (
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
     ("all-rights-reserved", "All rights reserved."),
+    *((name, GNU_HEADER.format(work="This program", kind=kind, version=version)) for name, kind, version in GNU_LICENCES),
+    *(
+        (f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {long} {version} {scope} License.")
+        for short, long in CREATIVE_COMMONS
+        for version, scope in (("4.0", "International"), ("3.0", "Unported"))
+    ),
+    *FULL_TEXTS,
 )
 WORD = re.compile(r"[^\W_]+")
 

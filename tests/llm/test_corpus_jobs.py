@@ -125,6 +125,18 @@ def test_licence_notice_is_found_after_shared_words():
         assert len(found) == 1 and found[0][0] == "MIT" and found[0][1] >= alone[0][1]
 
 
+@pytest.mark.parametrize("licence, notice", [
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+    *licences.FULL_TEXTS,
+], ids=lambda x: x[:12])
+def test_licence_headers_and_full_texts(licence, notice):
+    found = licences.Scanner(licences.TEMPLATES, 0.8).scan(PROSE + notice + " " + PROSE)
+    assert found[0][0] == licence
+
+
 def spots_of(text, chain=2):
     """Signatures as word tuples, by a plain walk over the words."""
     import re
