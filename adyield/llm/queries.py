@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm import exact_dedup, licences, mixing, sampled_pieces, sharding, simhash, token_counts, token_files, toxicity
+from adyield.llm import (
+    exact_dedup, fill_in_middle, licences, minhash, mixing, sampled_pieces, sharding, simhash, token_counts, token_files, toxicity,
+    vector_codes,
+)
 from adyield.llm.shared import documents
 from adyield.runtime import fresh_folder
 
@@ -70,3 +73,19 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for each document, learnt from the ``labels`` table."""
     labels = spark.read.parquet(os.path.join(tables_dir, "labels.parquet"))
     return toxicity.score_documents(documents(spark, tables_dir), labels)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose word pairs agree in 80% of their union."""
+    return minhash.near_duplicate_groups(documents(spark, tables_dir), shingle_words=2, percent=80)
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-byte codes of the ``embeddings`` table and the error they make."""
+    vectors = spark.read.parquet(os.path.join(tables_dir, "embeddings.parquet"))
+    return vector_codes.report_codes(*vector_codes.compress(vectors, parts=8, entries=16, rounds=6))
+
+
+def middles_moved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text, with a proof that it can be undone."""
+    return fill_in_middle.report_middles(fill_in_middle.move_middles(documents(spark, tables_dir), seed=7))
