@@ -102,32 +102,38 @@ def full_set(text: Column, shingle_words: int = 2) -> Column:
 
 
 def chunk_keys(signature: Column) -> Column:
-    """One key for each chunk and each symbol of it that may differ."""
+    """One key for each chunk and each symbol of it that may differ: ``chunk``, ``wrong``
+    (the number of that symbol) and ``others``, the rest of the chunk."""
     masks = [ALL_SYMBOLS ^ (((1 << SYMBOL_BITS) - 1) << (STRIDE * i)) for i in range(CHUNK_SYMBOLS)]
-    return F.flatten(F.transform(signature, lambda chunk, at: F.array(
-        *(F.xxhash64(at, F.lit(wrong), chunk.bitwiseAND(F.lit(mask))) for wrong, mask in enumerate(masks))
-    )))
+    return F.flatten(F.transform(signature, lambda chunk, at: F.array(*(
+        F.struct(at.alias("chunk"), F.lit(wrong).alias("wrong"), chunk.bitwiseAND(F.lit(mask)).alias("others"))
+        for wrong, mask in enumerate(masks)
+    ))))
+
+
+def differing(a: Column, b: Column) -> Column:
+    """How many symbols of a chunk differ. Adding the largest symbol to a difference
+    sets the free bit above it, unless it is 0."""
+    return F.bit_count((a.bitwiseXOR(b) + F.lit(ALL_SYMBOLS)).bitwiseAND(F.lit(FREE_BITS)))
 
 
 def close(a: Column, b: Column) -> Column:
-    """Whether two signatures differ in at most ``MAX_DIFFERING`` symbols.
+    """Whether two signatures differ in at most ``MAX_DIFFERING`` symbols."""
+    return sum(differing(a[at], b[at]) for at in range(CHUNKS)) <= MAX_DIFFERING
 
-    Adding the largest symbol to a difference sets the free bit above it, unless it is 0.
-    """
-    def differing(at: int) -> Column:
-        return F.bit_count((a[at].bitwiseXOR(b[at]) + F.lit(ALL_SYMBOLS)).bitwiseAND(F.lit(FREE_BITS)))
 
-    return sum(differing(at) for at in range(CHUNKS)) <= MAX_DIFFERING
+def agree(a: Column, b: Column, percent: int) -> Column:
+    """Whether two full sets share at least ``percent`` hundredths of their union."""
+    # The intersection is written once: Spark computes repeated expressions ahead of the conditions before them.
+    return (100 + percent) * F.size(F.array_intersect(a, b)).cast("long") >= percent * (F.size(a) + F.size(b)).cast("long")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (``a``, ``b``, ...) whose full sets share ``percent`` of their union."""
-    both = pairs.join(sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("of_b")), "b").join(
-        sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("of_a")), "a"
-    )
-    counted = both.withColumn("shared", F.size(F.array_intersect("of_a", "of_b")).cast("long"))
-    union = F.size("of_a") + F.size("of_b") - F.col("shared")
-    return counted.where(100 * F.col("shared") >= percent * union).select(*pairs.columns)
+def first_common_key(a: Column, b: Column, chunk: Column, wrong: Column) -> Column:
+    """True under one of the keys that two signatures share: that of the first chunk
+    with at most one differing symbol and, if none differs there, of its first symbol."""
+    here = differing(F.get(a, chunk), F.get(b, chunk))
+    earlier = F.exists(F.sequence(F.lit(0), F.lit(CHUNKS - 1)), lambda at: (at < chunk) & (differing(F.get(a, at), F.get(b, at)) < 2))
+    return ((here == 1) | (wrong == 0)) & ~earlier
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -135,39 +141,44 @@ def similar_sets(docs: DataFrame, sets: DataFrame, shingle_words: int, percent:
 
     ``sets`` has one row per distinct set: ``set_id, signature, first_id``.
     A key that many sets share isn't turned into all their pairs. Its sets are
-    first compared with one of them, which joins nearly all that belong
-    together. Pairs under a key then remain only between different components,
-    and those are all compared.
+    first compared with one of them, the one that has most company under its keys:
+    mostly the text that the others were made from. Under each key, only sets of
+    different components are then left to compare, and the join in which they
+    meet returns nothing but the links between them.
     """
-    postings = sets.select("set_id", F.explode(chunk_keys(F.col("signature"))).alias("key"))
-    leads = postings.groupBy("key").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last")).where("lead < last")
-    met = stored(postings.join(leads.select("key", "lead"), "key"), "minhash-keys")
+    key = ["chunk", "wrong", "others"]
+    postings = sets.select("set_id", F.inline(chunk_keys(F.col("signature"))))
+    met = stored(postings.join(postings.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1"), key), "minhash-keys")
 
     # The full sets of all that share a key, each from one text that has it.
     wanted = sets.join(met.select("set_id").distinct(), "set_id", "left_semi").select("first_id").distinct()
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    full = stored(texts.select(full_set(F.col("text"), shingle_words).alias("s")).select("s.*").dropDuplicates(["set_id"]), "shingle-sets")
+    found = texts.select(full_set(F.col("text"), shingle_words).alias("s")).select("s.*").dropDuplicates(["set_id"])
+    full = stored(found.join(sets.select("set_id", "signature"), "set_id"), "shingle-sets")
 
-    def signed(side: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(side), F.col("signature").alias(f"of_{side}"))
+    def side(name: str) -> DataFrame:
+        return full.select(F.col("set_id").alias(name), F.struct("signature", "hashes").alias(f"of_{name}"))
 
-    stars = met.where("set_id != lead").select(F.col("lead").alias("a"), F.col("set_id").alias("b")).distinct()
-    near = stars.join(signed("b"), "b").join(signed("a"), "a").where(close(F.col("of_a"), F.col("of_b"))).select("a", "b")
-    roots = stored(connected_components(similar(near, full, percent)), "minhash-components")
+    near = close(F.col("of_a.signature"), F.col("of_b.signature"))
+    same = agree(F.col("of_a.hashes"), F.col("of_b.hashes"), percent)
 
-    placed = met.join(roots, met["set_id"] == roots["node"], "left").select(
-        "key", "set_id", F.coalesce("root", "set_id").alias("root")
-    )
-    parts = placed.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
+    company = met.join(met.groupBy("set_id").agg(F.sum("n").alias("company")), "set_id")
+    leads = company.groupBy(*key).agg(F.max(F.struct("company", "set_id"))["set_id"].alias("a"))
+    stars = met.join(leads, key).select("a", F.col("set_id").alias("b")).where("a != b").distinct()
+    links = stars.join(side("b"), "b").join(side("a"), "a").where(near & same).select("a", "b")
+    roots = stored(connected_components(links), "minhash-components")
+
+    placed = met.join(roots, met["set_id"] == roots["node"], "left").select(*key, "set_id", F.coalesce("root", "set_id").alias("root"))
+    parts = placed.groupBy(*key, "root").agg(F.count("*").alias("n")).groupBy(*key)
     split = parts.agg(F.max_by("root", "n").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    open_keys = stored(
-        placed.join(split.select("key", "largest"), "key").join(sets.select("set_id", "signature"), "set_id"), "minhash-open-keys"
-    )
-    small = open_keys.where("root != largest").select("key", F.col("set_id").alias("a"), F.col("root").alias("root_a"), F.col("signature").alias("of_a"))
-    every = open_keys.select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"), F.col("signature").alias("of_b"))
-    across = small.join(every, (small["key"] == every["key"]) & (F.col("root_a") != F.col("root_b")) & close(F.col("of_a"), F.col("of_b")))
-    links = similar(across.select("a", "b", "root_a", "root_b").distinct(), full, percent)
-    merged = connected_components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).select(
+    open_keys = stored(placed.join(split.drop("parts"), key), "minhash-open-keys")
+    small = open_keys.where("root != largest").select(*key, F.col("set_id").alias("a"), F.col("root").alias("root_a")).join(side("a"), "a")
+    every = open_keys.select(*(F.col(c).alias(f"{c}_b") for c in key), F.col("set_id").alias("b"), F.col("root").alias("root_b")).join(side("b"), "b")
+    same_key = (F.col("chunk") == F.col("chunk_b")) & (F.col("wrong") == F.col("wrong_b")) & (F.col("others") == F.col("others_b"))
+    roots_differ = F.col("root_a") != F.col("root_b")
+    once = first_common_key(F.col("of_a.signature"), F.col("of_b.signature"), F.col("chunk"), F.col("wrong"))
+    across = small.join(every, same_key & roots_differ & near & once & same)
+    merged = connected_components(across.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).select(
         F.col("node").alias("root"), F.col("root").alias("merged")
     )
     known = roots.select("node", "root").union(merged.select("root", "root")).distinct()

@@ -52,20 +52,17 @@ def test_groups_equal_all_pairs(spark, rows):
     assert minhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_groups_split_under_a_common_key_are_joined(spark, monkeypatch):
-    """Every set meets every other under one key, and the first comparison finds only some links."""
-    from pyspark.sql import functions as F
-
-    monkeypatch.setattr(minhash, "chunk_keys", lambda signature: F.array(F.lit(1)))
-    draw = np.random.default_rng(8)
-    rows = []
-    for _ in range(5):
+def test_long_chains_are_joined(spark):
+    """No text of these chains is similar to all others, so comparisons with one of them can't link them all."""
+    draw, rows = np.random.default_rng(8), []
+    for _ in range(4):
         words = list(draw.choice(WORDS, 60))
-        for _ in range(4):
+        for step in range(25):
             rows.append((len(rows), " ".join(words)))
-            words[int(draw.integers(60))] = "changed"
+            words[2 * step] = words[2 * step + 1] = f"changed{step}"
     got = minhash.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, got), key=str) == expected(rows)
+    assert sum(r.kept for r in got) == 4
 
 
 def test_signatures_within_the_distance_share_a_key(spark):
