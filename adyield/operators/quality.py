@@ -168,15 +168,20 @@ def deduplicated_events(events: DataFrame) -> DataFrame:
     return latest.select(*(c if c == "event_id" else f"row.{c}" for c in events.columns))
 
 
+def canonical_source(source) -> F.Column:
+    """A source text without tracking suffix, outer white space and capitals; NULL if nothing remains."""
+    name = F.regexp_replace(F.substring_index(source, "?", 1), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.nullif(F.lower(name), F.lit(""))
+
+
 def source_normalisation(events: DataFrame) -> DataFrame:
     """``source, canonical, events`` per distinct source text.
 
     The canonical name has no tracking suffix (from the first '?'), no white
     space at either end and no capitals; NULL if nothing remains.
     """
-    name = F.regexp_replace(F.substring_index("source", "?", 1), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     counts = events.groupBy("source").agg(F.count("*").alias("events"))
-    return counts.select("source", F.nullif(F.lower(name), F.lit("")).alias("canonical"), "events")
+    return counts.select("source", canonical_source("source").alias("canonical"), "events")
 
 
 def feature_drift(training: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:

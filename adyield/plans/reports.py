@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import fill_missing, onet_detail, onet_major, onet_prefix, to_double
-from adyield.operators import approx, prepare, quality, reports
+from adyield.operators import approx, dimension, outlook, prepare, quality, reports
 from adyield.plans.features import feature_extract
 from adyield.sources.schemas import PRESPLIT_COLUMNS
 from adyield.sources.tables import read_table
@@ -187,3 +187,28 @@ def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far today's features have moved from the extract that models were trained on."""
     training = read_table(spark, tables_dir, "ad_extract").select(*(to_double(c).alias(c) for c in DRIFT_FEATURES))
     return quality.feature_drift(training, feature_extract(spark, tables_dir), DRIFT_FEATURES)
+
+
+def ad_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per ad with its latest state, city and occupation code in one spelling."""
+    return dimension.ad_dimension(read_table(spark, tables_dir, "job_listings"))
+
+
+def first_application_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long ads wait for their first paid application, by occupation group."""
+    return outlook.first_application_time(_events(spark, tables_dir), read_table(spark, tables_dir, "job_listings"))
+
+
+def budget_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each client should divide its weekly budget over its job boards."""
+    return outlook.budget_split(_events(spark, tables_dir))
+
+
+def restated_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far monthly client totals have moved since the month ended."""
+    return outlook.restated_totals(_events(spark, tables_dir))
+
+
+def spend_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client days whose spend leaves its usual level for the weekday."""
+    return outlook.spend_anomalies(_events(spark, tables_dir))
