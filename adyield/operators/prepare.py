@@ -106,13 +106,15 @@ def index_categories(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return apply_index(df, dictionary, mapping)
 
 
-def source_terms(df: DataFrame, keys: Sequence[str], col: str = "source") -> DataFrame:
-    """Lower-cased white-space-separated terms per row with their counts.
+def source_terms(df: DataFrame, keys: Sequence[str], col: str = "source", pattern: str = r"(?U)\s+") -> DataFrame:
+    """Lower-cased terms per row with their counts.
 
-    Commas stay attached to terms, as the source lists are joined by ', '.
+    ``pattern`` matches what separates terms. By default that is white space, so
+    commas stay attached to terms, as the source lists are joined by ', '. With
+    ``r"[\\s,]+"`` ``alpha,`` and ``alpha`` are one term.
     """
     terms = df.select(
-        *keys, F.explode(F.split(F.lower(F.col(col)), r"(?U)\s+")).alias("term")
+        *keys, F.explode(F.split(F.lower(F.col(col)), pattern)).alias("term")
     ).filter(F.col("term") != "")
     return terms.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("count"))
 

@@ -96,10 +96,10 @@ def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.frequency_ranks(prepared, ["state", "city", "onetcode"])
 
 
-def source_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lower-case white-space terms of each extract row's board list, with counts."""
+def source_term_counts(spark: SparkSession, tables_dir: str, pattern: str = r"(?U)\s+") -> DataFrame:
+    """Lower-case terms of each extract row's board list, with counts; ``pattern`` separates them."""
     extract = read_table(spark, tables_dir, "ad_extract")
-    return prepare.source_terms(extract, ["jobid", "clientid", "onetcode"])
+    return prepare.source_terms(extract, ["jobid", "clientid", "onetcode"], pattern=pattern)
 
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

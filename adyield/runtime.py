@@ -50,18 +50,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return store.exists(target)
 
 
-def child_paths(spark: SparkSession, folder: str) -> list[str]:
-    """Paths directly in ``folder``, by name; none if there is no such folder."""
-    store, target = _store(spark, folder)
-    return sorted(f.getPath().toString() for f in store.listStatus(target)) if store.exists(target) else []
-
-
-def mark(spark: SparkSession, path: str) -> None:
-    """Creates an empty file."""
-    store, target = _store(spark, path)
-    store.create(target).close()
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Removes a folder. Only for folders that the caller itself made in this run."""
     store, target = _store(spark, path)

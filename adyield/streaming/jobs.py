@@ -6,7 +6,8 @@ Every job reads the event log as a file stream and keeps its progress and
 aggregation state in a checkpoint under the session's shared folder, so a
 stopped or failed job resumes where it left off without losing or recounting
 a delivered row. Stateful jobs keep running totals in Spark's state store and
-publish changed keys to bucketed Parquet tables after each micro-batch.
+write the changed ones after each micro-batch; readers take the newest of each
+key. An output belongs to one checkpoint.
 """
 
 from __future__ import annotations
@@ -15,35 +16,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adyield.functions.columns import COST_SCALE, distinct_sorted, epoch_micros, join_list, ratio
-from adyield.operators.rollup import (
-    FEATURE_COLUMNS,
-    collapse_listings,
-    joined_feature_rows,
-    kept_cpa_events,
-    valid_cpa,
-)
+from adyield.operators.rollup import AD_KEY, FEATURE_COLUMNS, collapse_listings, feature_rows_from_totals, kept_cpa_events
 from adyield.runtime import fresh_folder
+from adyield.sources.schemas import AD_EVENTS
 from adyield.sources.tables import read_table
 from adyield.streaming import tables
 from adyield.streaming.sources import event_stream
 
-# Buckets of the published tables; a micro-batch rewrites only the buckets it
-# touches. The first run of a job saves the count beside its table: the one it
-# is given, or else the session's shuffle partition count, capped at four
-# buckets per core of the cluster. Later runs use the saved count.
-DEFAULT_BUCKETS = None
-BUCKETS_PER_CORE = 4
-
-
-def _buckets(spark: SparkSession, buckets: int | None, path: str) -> int:
-    """The saved bucket count of the table at ``path``; the first run decides it."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    default = max(min(shuffle, BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism), 1)
-    return tables.settled_buckets(spark, path, int(buckets or default))
-
-
 def run_to_end(query) -> None:
     """Waits for a stream started with ``once=True`` to drain its input; re-raises its failure."""
     query.awaitTermination()
@@ -56,6 +38,19 @@ def _writer(df: DataFrame, checkpoint: str, once: bool, mode: str = "append"):
     return w.trigger(availableNow=True) if once else w
 
 
+def _maintain(totals: DataFrame, output: str, checkpoint: str, once: bool):
+    """Writes the rows of a streaming aggregation that change in each micro-batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables.write_changes(batch, batch_id, output)
+
+    return _writer(totals, checkpoint, once, "update").foreachBatch(write).start()
+
+
+def _schema(spark: SparkSession, state) -> StructType:
+    """The columns that ``state`` makes of the event log."""
+    return state(spark.createDataFrame([], AD_EVENTS)).schema
+
+
 # ---------------------------------------------------------------- billable events
 
 BILLABLE_COLUMNS = (
@@ -96,90 +91,37 @@ def _client_ad_state(events: DataFrame) -> DataFrame:
     )
 
 
-def client_parts(ads: DataFrame) -> DataFrame:
-    """Per (client, bucket) partial totals of the ads in some buckets."""
-    return ads.groupBy("clientid", tables.BUCKET).agg(
-        F.count(F.lit(1)).alias("ads"),
-        F.sum("events").alias("events"),
-        F.sum("visits").alias("visits"),
-        F.sum("applications").alias("applications"),
-        F.sum("billable_cost").alias("billable_cost"),
-    )
+def maintain_client_totals(events: DataFrame, output: str, checkpoint: str, once: bool = True):
+    """Keeps the totals of each client's ads at ``output`` current; see ``read_client_totals``."""
+    return _maintain(_client_ad_state(events), output, checkpoint, once)
 
 
-def client_source_parts(ads: DataFrame) -> DataFrame:
-    """Distinct (client, source) pairs per bucket of the ads in some buckets."""
-    return ads.select("clientid", tables.BUCKET, F.explode("sources").alias("source")).distinct()
-
-
-def client_totals(parts: DataFrame, source_parts: DataFrame) -> DataFrame:
-    """Client totals from per-bucket partials; their size depends on clients and
-    buckets, not on events or ads."""
-    totals = parts.groupBy("clientid").agg(
-        F.sum("ads").alias("ads"),
+def read_client_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The current totals per client. Ads are counted and summed here, so a client
+    with a third of all ads is summed up partition by partition."""
+    ads = tables.current_rows(spark, output, _schema(spark, _client_ad_state), ["clientid", "jobid"])
+    totals = ads.groupBy("clientid").agg(
+        F.count("*").alias("ads"),
         F.sum("events").alias("events"),
         F.sum("visits").alias("visits"),
         F.sum("applications").alias("applications"),
         (F.sum("billable_cost").cast("double") / F.lit(COST_SCALE)).alias("spend"),
     )
-    sources = source_parts.groupBy("clientid").agg(F.count_distinct("source").alias("sources"))
-    out = totals.join(sources, totals["clientid"].eqNullSafe(sources["clientid"]), "left").drop(sources["clientid"])
+    pairs = ads.select(F.col("clientid").alias("client"), F.explode("sources").alias("source"))
+    sources = pairs.groupBy("client").agg(F.count_distinct("source").alias("sources"))
+    out = totals.join(sources, totals["clientid"].eqNullSafe(sources["client"]), "left")
     return out.select(
-        "clientid",
-        "ads",
-        "events",
-        F.coalesce("sources", F.lit(0)).cast("bigint").alias("sources"),
-        "visits",
-        "applications",
-        "spend",
+        "clientid", "ads", "events", F.coalesce("sources", F.lit(0)).alias("sources"), "visits", "applications", "spend",
         ratio("spend", "applications").alias("cpa"),
     )
 
 
-def maintain_client_totals(events: DataFrame, root: str, checkpoint: str, buckets: int | None = DEFAULT_BUCKETS, once: bool = True):
-    """Keeps ``root/clients`` (one row per client) current.
-
-    Per-ad totals live in ``root/ads``, bucketed by ad, so a client holding a
-    third of all ads is spread over every bucket. After each micro-batch the
-    touched buckets' per-(client, bucket) partials are recomputed, and the
-    client table is rebuilt from the partials alone.
-    """
-    ads_path = os.path.join(root, "ads")
-    buckets = _buckets(events.sparkSession, buckets, ads_path)
-    parts_path = os.path.join(root, "client_parts")
-    sources_path = os.path.join(root, "client_sources")
-    clients_path = os.path.join(root, "clients")
-    ad_key = ["clientid", "jobid"]
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = tables.upsert(spark, batch, ads_path, ad_key, ad_key, buckets)
-        if not touched:
-            return
-        ads = tables.read_buckets(spark, ads_path, touched)
-        tables.write_buckets(client_parts(ads), parts_path)
-        source_parts = client_source_parts(ads)
-        if not source_parts.isEmpty():
-            tables.write_buckets(source_parts, sources_path)
-        parts = spark.read.parquet(parts_path)
-        if tables.table_exists(spark, sources_path):
-            sources = spark.read.parquet(sources_path)
-        else:
-            sources = spark.createDataFrame([], "clientid string, source string")
-        client_totals(parts, sources).write.mode("overwrite").parquet(clients_path)
-
-    state = _client_ad_state(events)
-    return _writer(state, checkpoint, once, "update").foreachBatch(publish).start()
-
-
-CLIENT_COLUMNS = ("clientid", "ads", "events", "sources", "visits", "applications", "spend", "cpa")
-
-
 def stream_client_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the event log into running client totals and returns their current rows."""
     root = fresh_folder(spark, "stream_client_spend")
-    run_to_end(maintain_client_totals(event_stream(spark, tables_dir), root, os.path.join(root, "checkpoint")))
-    return spark.read.parquet(os.path.join(root, "clients")).select(*CLIENT_COLUMNS)
+    out = os.path.join(root, "ads")
+    run_to_end(maintain_client_totals(event_stream(spark, tables_dir), out, os.path.join(root, "checkpoint")))
+    return read_client_totals(spark, out)
 
 
 # ---------------------------------------------------------------- hourly board counts
@@ -204,16 +146,13 @@ def hourly_source_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def maintain_hourly_counts(events: DataFrame, output: str, checkpoint: str, buckets: int | None = DEFAULT_BUCKETS, once: bool = True):
-    buckets = _buckets(events.sparkSession, buckets, output)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert(batch.sparkSession, batch, output, ["source", "window_start"], ["source", "window_start"], buckets)
+def maintain_hourly_counts(events: DataFrame, output: str, checkpoint: str, once: bool = True):
+    """Keeps the hourly counts at ``output`` current; see ``read_hourly_counts``."""
+    return _maintain(hourly_source_counts(events), output, checkpoint, once)
 
-    return _writer(hourly_source_counts(events), checkpoint, once, "update").foreachBatch(publish).start()
 
-
-HOURLY_COLUMNS = ("source", "window_start", "events", "visits", "applications")
+def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
+    return tables.current_rows(spark, output, _schema(spark, hourly_source_counts), ["source", "window_start"])
 
 
 def stream_hourly_source_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +160,7 @@ def stream_hourly_source_visits(spark: SparkSession, tables_dir: str) -> DataFra
     root = fresh_folder(spark, "stream_hourly_source_visits")
     out = os.path.join(root, "hourly")
     run_to_end(maintain_hourly_counts(event_stream(spark, tables_dir), out, os.path.join(root, "checkpoint")))
-    return spark.read.parquet(out).select(*HOURLY_COLUMNS)
+    return read_hourly_counts(spark, out)
 
 
 # ---------------------------------------------------------------- ad features
@@ -255,65 +194,20 @@ def _totals_columns(state: DataFrame) -> DataFrame:
     )
 
 
-AD_KEY = ["jobid", "clientid"]
-
+def maintain_ad_totals(events: DataFrame, output: str, checkpoint: str, once: bool = True):
+    """Keeps the event totals of each ad at ``output`` current; see ``read_feature_table``."""
+    return _maintain(_ad_state(events), output, checkpoint, once)
 
-def write_listing_groups(listings: DataFrame, path: str, buckets: int | None = DEFAULT_BUCKETS) -> None:
-    """Collapses the listing feed per ad and code into a table bucketed by ad,
-    so each micro-batch reads only the buckets of the ads it changed."""
-    buckets = _buckets(listings.sparkSession, buckets, path)
-    groups = collapse_listings(listings, ("state", "city"))
-    groups.withColumn(tables.BUCKET, tables.bucket_of(AD_KEY, buckets)).write.partitionBy(tables.BUCKET).parquet(path)
 
-
-def maintain_ad_features(
-    events: DataFrame,
-    groups_path: str,
-    output: str,
-    checkpoint: str,
-    buckets: int | None = DEFAULT_BUCKETS,
-    once: bool = True,
-):
-    """Keeps the feature table at ``output`` current as events arrive.
-
-    ``groups_path`` holds the listing groups written by
-    ``write_listing_groups``, whose bucket count both tables have. Each micro-batch
-    recomputes the feature rows of the ads it changed, reading only their
-    buckets of the listing groups, and replaces all rows of those ads. Rows
-    whose cpa is not valid stay in the table with ``valid = false`` (an ad's
-    set of rows never shrinks, so no bucket is ever left stale) and readers
-    keep the valid ones.
-    """
-    buckets = _buckets(events.sparkSession, buckets, groups_path)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        totals = _totals_columns(batch).withColumn(tables.BUCKET, tables.bucket_of(AD_KEY, buckets))
-        with tables.held(totals) as totals:
-            groups = tables.read_buckets(spark, groups_path, tables.touched_buckets(totals))
-            if groups is None:
-                return
-            rows = joined_feature_rows(totals.drop(tables.BUCKET), groups.drop(tables.BUCKET))
-            tables.upsert(spark, rows.withColumn("valid", valid_cpa()), output, AD_KEY, AD_KEY, buckets)
-
-    return _writer(_ad_state(events), checkpoint, once, "update").foreachBatch(publish).start()
-
-
-def read_feature_table(spark: SparkSession, output: str) -> DataFrame:
-    """The current feature rows: valid cpa only, in feature-table columns."""
-    return spark.read.parquet(output).filter(F.col("valid")).select(*FEATURE_COLUMNS)
+def read_feature_table(spark: SparkSession, output: str, listings: DataFrame) -> DataFrame:
+    """The current feature rows: the ads' newest totals with the listing feed as it is now."""
+    totals = _totals_columns(tables.current_rows(spark, output, _schema(spark, _ad_state), AD_KEY))
+    return feature_rows_from_totals(totals, collapse_listings(listings, ("state", "city"))).select(*FEATURE_COLUMNS)
 
 
 def ad_features_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streams the event log into the feature table and returns its current rows.
-
-    The listing feed is read as a whole table, collapsed once and written to
-    the shared folder bucketed by ad; every micro-batch joins its changed ads
-    to their buckets of that table.
-    """
+    """Streams the event log into ad totals and returns the feature rows they give."""
     root = fresh_folder(spark, "ad_features_stream")
-    groups_path = os.path.join(root, "listing_groups")
-    write_listing_groups(read_table(spark, tables_dir, "job_listings"), groups_path)
-    out = os.path.join(root, "features")
-    run_to_end(maintain_ad_features(event_stream(spark, tables_dir), groups_path, out, os.path.join(root, "checkpoint")))
-    return read_feature_table(spark, out)
+    out = os.path.join(root, "ads")
+    run_to_end(maintain_ad_totals(event_stream(spark, tables_dir), out, os.path.join(root, "checkpoint")))
+    return read_feature_table(spark, out, read_table(spark, tables_dir, "job_listings"))

@@ -1,127 +1,31 @@
-"""Keyed upserts into a hash-bucketed Parquet table.
+"""Live tables behind stateful streams.
 
-A stateful streaming aggregation in update mode emits, per micro-batch, the
-current value of every key that changed. ``upsert`` replaces those keys in a
-table partitioned by ``bucket``: only the touched buckets are read, merged
-and rewritten (dynamic partition overwrite). Replacing by key with current
-values is idempotent, so a micro-batch replayed after a failure writes the
-same table. New buckets are complete in a folder beside the table before the
-old ones go, and the next upsert finishes an overwrite that a crash cut short.
+In update mode a streaming aggregation emits, per micro-batch, the current value of
+every key that changed. Each batch goes to a folder of its own, named by its
+number, so a batch that is replayed after a failure writes the same folder again.
+Readers take the newest row of each key.
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from adyield.runtime import child_paths, fresh_folder, mark, path_exists, remove_own
+from adyield.runtime import path_exists
 
-BUCKET = "bucket"
 
+def write_changes(changed: DataFrame, batch_id: int, path: str) -> None:
+    changed.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
-def bucket_of(cols: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything was written to ``path``; a failing store raises its own error."""
-    return path_exists(spark, path)
-
-
-def settled_buckets(spark: SparkSession, path: str, wanted: int) -> int:
-    """The bucket count of the table at ``path``: ``wanted`` when it is first
-    asked for, and ever after the count saved then, whatever the session."""
-    saved = f"{path.rstrip('/')}-buckets"
-    if not path_exists(spark, saved):
-        spark.range(1).select(F.lit(wanted).alias("buckets")).write.parquet(saved)
-    return spark.read.parquet(saved).first()["buckets"]
-
-
-def read_buckets(spark: SparkSession, path: str, touched: Sequence[int]) -> DataFrame | None:
-    if not touched or not table_exists(spark, path):
-        return None
-    return spark.read.parquet(path).filter(F.col(BUCKET).isin(list(touched)))
-
-
-def touched_buckets(df: DataFrame) -> list[int]:
-    """Distinct bucket numbers of a micro-batch; at most the bucket count."""
-    return sorted(r[BUCKET] for r in df.select(BUCKET).distinct().collect())
-
-
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def replace_keys(old: DataFrame | None, changed_keys: DataFrame, new_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Old rows whose key did not change, plus the new rows of changed keys."""
-    if old is None:
-        return new_rows
-    kept = old.join(changed_keys, _key_match(old, changed_keys, keys), "left_anti")
-    return kept.unionByName(new_rows)
-
-
-def write_buckets(df: DataFrame, path: str) -> None:
-    """Overwrites exactly the buckets present in ``df``, which must not read them."""
-    (
-        df.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def publish_buckets(df: DataFrame, path: str) -> None:
-    """Overwrites the buckets present in ``df``, which may read them, without ever
-    leaving the store with neither their old nor their new rows."""
-    spark = df.sparkSession
-    pending = f"{path.rstrip('/')}-pending/{time.time_ns():020d}"
-    df.write.parquet(pending)
-    mark(spark, f"{pending}/_complete")
-    write_buckets(spark.read.schema(df.schema).parquet(pending), path)
-    remove_own(spark, pending)
-
-
-def finish_publishing(spark: SparkSession, path: str) -> None:
-    """Puts complete buckets in place that an earlier run left pending."""
-    for pending in child_paths(spark, f"{path.rstrip('/')}-pending"):
-        if path_exists(spark, f"{pending}/_complete") and not path_exists(spark, f"{pending}/_published"):
-            write_buckets(spark.read.parquet(pending), path)
-            mark(spark, f"{pending}/_published")
-
-
-@contextmanager
-def held(df: DataFrame) -> Iterator[DataFrame]:
-    """``df`` computed once, in a folder of the shared store that goes with the ``with`` block."""
-    path = fresh_folder(df.sparkSession, "stream-batches")
-    df.write.parquet(path)
-    try:
-        yield df.sparkSession.read.schema(df.schema).parquet(path)
-    finally:
-        remove_own(df.sparkSession, path)
-
-
-def upsert(
-    spark: SparkSession,
-    changed: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    bucket_keys: Sequence[str],
-    buckets: int,
-) -> list[int]:
-    """Replaces the rows of ``changed``'s keys in the table at ``path``."""
-    finish_publishing(spark, path)
-    with held(changed.withColumn(BUCKET, bucket_of(bucket_keys, buckets))) as rows:
-        touched = touched_buckets(rows)
-        if touched:
-            old = read_buckets(spark, path, touched)
-            publish_buckets(replace_keys(old, rows.select(*keys), rows, keys), path)
-    return touched
+def current_rows(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key; no rows if no batch has been written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(StructType([*schema.fields]).add("batch", "long")).parquet(path)
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*(c for c in schema.names if c not in keys)), "batch").alias("row"))
+    return newest.select(*(c if c in keys else f"row.{c}" for c in schema.names))

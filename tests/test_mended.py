@@ -6,13 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import to_double
-from adyield.operators import evaluate, models, quality, reports, rollup, tuning
+from adyield.operators import evaluate, models, prepare, quality, reports, rollup, tuning
 from adyield.plans import features, modelling
 from adyield.plans.exports import write_split
-from adyield.runtime import path_exists
 from adyield.sources.schemas import AD_EVENTS
 from adyield.sources.tables import read_table
-from adyield.streaming import tables
 
 T = datetime.datetime(2025, 1, 1)
 
@@ -62,11 +60,6 @@ def test_split_writes_nothing_when_one_part_exists(spark, tmp_path):
     assert not (tmp_path / "train").exists()
 
 
-def test_bucket_count_outlives_the_session(spark, tmp_path):
-    path = str(tmp_path / "table")
-    assert [tables.settled_buckets(spark, path, n) for n in (7, 4, 12)] == [7, 7, 7]
-
-
 def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     from adyield.streaming import jobs
 
@@ -75,41 +68,6 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     assert got.count() == jobs.stream_billable_events(spark, sf0001).count() > 0
 
 
-def test_publishing_cut_short_is_finished(spark, tmp_path, monkeypatch):
-    path = str(tmp_path / "table")
-
-    def put(rows):
-        tables.upsert(spark, spark.createDataFrame(rows, "k int, v string"), path, ["k"], ["k"], buckets=2)
-
-    def stored():
-        return {r.k: r.v for r in spark.read.parquet(path).collect()}
-
-    put([(k, "old") for k in range(8)])
-    write = tables.write_buckets
-
-    def crash(df, target):
-        # The worst moment: the old buckets are gone and no new one is in place.
-        write(df.where("k < 0").unionByName(df.limit(1)), target)
-        raise OSError("made-up crash")
-
-    monkeypatch.setattr(tables, "write_buckets", crash)
-    with pytest.raises(OSError):
-        put([(1, "new"), (2, "new")])
-    monkeypatch.setattr(tables, "write_buckets", write)
-    assert len(stored()) < 8
-    put([(1, "new"), (2, "new")])
-    assert stored() == {k: "new" if k in (1, 2) else "old" for k in range(8)}
-    put([(1, "newer")])
-    assert stored()[1] == "newer" and len(stored()) == 8
-
-
-def test_batches_leave_no_files(spark, tmp_path):
-    with tables.held(spark.range(3)) as rows:
-        folder = rows.inputFiles()[0].rsplit("/", 1)[0]
-        assert rows.count() == 3 and path_exists(spark, folder)
-    assert not path_exists(spark, folder)
-
-
 def test_search_metrics(spark):
     df = spark.createDataFrame([(1.0, 1.0, 2.0), (2.0, 2.0, 2.0), (3.0, 3.0, 2.0)], "y double, exact double, flat double")
     both = [F.col("exact"), F.col("flat")]
@@ -140,3 +98,10 @@ def test_sources_of_an_ad_are_summed_once(spark):
     log = events(spark, [{"source": "b", "visitspaid": 2}, {"source": "a"}, {"source": "b", "visitspaid": None}, {"source": None, "bestcost": 5}])
     got = rollup.rollup_ad_events(rollup.kept_cpa_events(log)).first()
     assert (got.sources, got.num_sources, got.events, got.visits, got.billable_cost) == ("a, b", 2, 4, 4, 5)
+
+
+def test_terms_may_end_at_commas(spark):
+    df = spark.createDataFrame([(1, "Alpha, beta alpha"), (2, None), (3, ", ,")], "id int, source string")
+    plain = {tuple(r) for r in prepare.source_terms(df, ["id"]).collect()}
+    assert plain == {(1, "alpha,", 1), (1, "beta", 1), (1, "alpha", 1), (3, ",", 2)}
+    assert {tuple(r) for r in prepare.source_terms(df, ["id"], pattern=r"[\s,]+").collect()} == {(1, "alpha", 2), (1, "beta", 1)}

@@ -1,5 +1,6 @@
 """Streams stopped and restarted end with exactly the batch results."""
 
+import datetime
 import os
 
 from collections import Counter
@@ -9,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adyield.plans import features, reports
+from adyield.sources.schemas import AD_EVENTS, JOB_LISTINGS
 from adyield.sources.tables import read_table
-from adyield.streaming import jobs
+from adyield.streaming import jobs, tables
 from adyield.streaming.sources import event_stream
 from compare import rows_match
 
@@ -63,8 +65,8 @@ def test_billable_events_exactly_once(spark, sf0001, arrivals, tmp_path):
 def test_client_totals_after_restart(spark, sf0001, arrivals, tmp_path):
     inbox, root, ck = (str(tmp_path / n) for n in ("inbox", "state", "ck"))
     os.makedirs(inbox)
-    _run_in_two_sittings(spark, arrivals, inbox, lambda s: jobs.maintain_client_totals(s, root, ck, buckets=4))
-    got = spark.read.parquet(os.path.join(root, "clients")).select(*jobs.CLIENT_COLUMNS).collect()
+    _run_in_two_sittings(spark, arrivals, inbox, lambda s: jobs.maintain_client_totals(s, root, ck))
+    got = jobs.read_client_totals(spark, root).collect()
     want = reports.client_performance(spark, sf0001).collect()
     assert rows_match(got, want) is None
 
@@ -72,10 +74,9 @@ def test_client_totals_after_restart(spark, sf0001, arrivals, tmp_path):
 def test_feature_table_after_restart(spark, sf0001, arrivals, tmp_path):
     inbox, ck = str(tmp_path / "inbox"), str(tmp_path / "ck")
     os.makedirs(inbox)
-    groups, out = str(tmp_path / "groups"), str(tmp_path / "features")
-    jobs.write_listing_groups(read_table(spark, sf0001, "job_listings"), groups, buckets=4)
-    _run_in_two_sittings(spark, arrivals, inbox, lambda s: jobs.maintain_ad_features(s, groups, out, ck, buckets=4))
-    got = jobs.read_feature_table(spark, out).collect()
+    out = str(tmp_path / "ads")
+    _run_in_two_sittings(spark, arrivals, inbox, lambda s: jobs.maintain_ad_totals(s, out, ck))
+    got = jobs.read_feature_table(spark, out, read_table(spark, sf0001, "job_listings")).collect()
     want = features.ad_features(spark, sf0001).collect()
     assert rows_match(got, want) is None
 
@@ -83,8 +84,8 @@ def test_feature_table_after_restart(spark, sf0001, arrivals, tmp_path):
 def test_hourly_counts_within_lateness_bounds(spark, sf0001, arrivals, tmp_path):
     inbox, out, ck = (str(tmp_path / n) for n in ("inbox", "out", "ck"))
     os.makedirs(inbox)
-    _run_in_two_sittings(spark, arrivals, inbox, lambda s: jobs.maintain_hourly_counts(s, out, ck, buckets=4))
-    got = {(r.source, r.window_start): r for r in spark.read.parquet(out).collect()}
+    _run_in_two_sittings(spark, arrivals, inbox, lambda s: jobs.maintain_hourly_counts(s, out, ck))
+    got = {(r.source, r.window_start): r for r in jobs.read_hourly_counts(spark, out).collect()}
 
     pdf = read_table(spark, sf0001, "ad_events").toPandas()
     pdf = pdf[pdf["timestamp"].notna()].copy()
@@ -142,11 +143,44 @@ def test_hourly_watermark_on_built_rows(spark, tmp_path):
             b.write(a.read())
         os.utime(target, (1_000_000 + k, 1_000_000 + k))
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    jobs.run_to_end(jobs.maintain_hourly_counts(event_stream(spark, inbox, max_files_per_trigger=1), out, ck, buckets=2))
-    got = {(r.source, r.window_start.hour, r.window_start.day): r.events for r in spark.read.parquet(out).collect()}
+    jobs.run_to_end(jobs.maintain_hourly_counts(event_stream(spark, inbox, max_files_per_trigger=1), out, ck))
+    got = {(r.source, r.window_start.hour, r.window_start.day): r.events for r in jobs.read_hourly_counts(spark, out).collect()}
     assert got[("A", 0, 1)] == 1
     assert got[(None, 0, 1)] == 1
     assert got[("A", 4, 5)] == 2
     assert got[("A", 12, 3)] == 1
     assert got.get(("A", 10, 1), 0) in (0, 1)
     assert sum(got.values()) in (5, 6)
+
+
+def test_a_replayed_batch_counts_once(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), spark.createDataFrame([], "k int, v string, n int").schema
+
+    def put(batch, *rows):
+        tables.write_changes(spark.createDataFrame(rows, schema), batch, path)
+
+    def held():
+        return sorted(map(tuple, tables.current_rows(spark, path, schema, ["k"]).collect()))
+
+    assert held() == []
+    put(0, (1, "a", 1), (2, "b", None))
+    put(1, (2, None, 5))
+    put(1, (2, None, 6), (3, "c", 7))  # the same batch after a failure
+    put(2)
+    put(10, (3, "d", 8))
+    assert held() == [(1, "a", 1), (2, None, 6), (3, "d", 8)]
+
+
+@pytest.mark.parametrize("medium", [None, "CPC"])
+def test_logs_without_matching_events_give_no_rows(spark, tmp_path, medium):
+    """An empty log, and one made-up event of another billing model."""
+    now = datetime.datetime(2025, 1, 1)
+    rows = [(1, "1", "C", "a", medium, 1, 1, 1, 1, 1, now, now)] if medium else []
+    spark.createDataFrame(rows, AD_EVENTS).coalesce(1).write.parquet(str(tmp_path / "ad_events.parquet"))
+    spark.createDataFrame([], JOB_LISTINGS).write.parquet(str(tmp_path / "job_listings.parquet"))
+    folder = str(tmp_path)
+    for stream, batch in ((jobs.stream_client_spend, reports.client_performance), (jobs.ad_features_stream, features.ad_features),
+                          (jobs.stream_hourly_source_visits, reports.hourly_source_visits)):
+        got, want = stream(spark, folder), batch(spark, folder)
+        assert got.dtypes == want.dtypes and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert jobs.stream_billable_events(spark, folder).count() == 0
