@@ -14,7 +14,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,9 +29,9 @@ from adyield.llm.shared import ship_package
 SAMPLE_DOCUMENTS = 2_000
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1 << 20
-MAX_WORDS = 600_000
+MAX_WORDS = 300_000
 WORD_START = re.compile(r"(?<=\S)(?= )")
-UNEVEN = re.compile(r"\s ")
+UNEVEN = re.compile(r"\s\s")
 LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
@@ -45,7 +45,8 @@ class Encoder:
 
     The tokenizer's split pattern never joins a space to the character before it
     unless that is white space too, so the ids of a text are those of its
-    stretches between such places.
+    stretches between such places. A single line break between other characters
+    is a stretch of its own, and so is what follows the letters of a word.
     """
 
     def __init__(self, path: str):
@@ -54,39 +55,66 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.words: dict[str, bytes] = {}  # by the word after the space
         split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         letters = " " + "".join(c for c in map(chr, range(0x250)) if LATIN.fullmatch(c))
         self.spelling = {ord(c): split.pre_tokenize_str(c)[0][0] for c in letters}
+        self.line_break = self.ids("\n")
+        self.after_space = Words(lambda word: self.ids_of(" ", word))
+        self.at_start = Words(lambda word: self.ids_of("", word))
+        self.endings = Words(self.ids)
 
     def ids(self, text: str) -> bytes:
         return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def add(self, words: set[str]) -> None:
-        """Learns the ids of words that follow a space."""
-        tokenize = self.tokenizer.model.tokenize
-        for word in words:
-            if LATIN.fullmatch(word):  # the pattern leaves these whole
-                found = tokenize((" " + word).translate(self.spelling))
-                self.words[word] = array(self.code, [token.id for token in found]).tobytes()
-            else:
-                self.words[word] = self.ids(" " + word)
+    def ids_of(self, space: str, word: str) -> bytes:
+        """The ids of a word, its leading letters apart from the rest if the pattern parts them."""
+        head = LATIN.match(word)
+        if not head or word[head.end() : head.end() + 1].isalpha():
+            return self.ids(space + word)
+        if head.end() < len(word):
+            known = self.after_space if space else self.at_start
+            return known[head.group()] + self.endings[word[head.end() :]]
+        found = self.tokenizer.model.tokenize((space + word).translate(self.spelling))
+        return array(self.code, [token.id for token in found]).tobytes()
+
+    def encode_text(self, text: str) -> bytes:
+        after_space, at_start = self.after_space.__getitem__, self.at_start
+        if UNEVEN.search(text):
+            first, *rest = WORD_START.split(text)
+            return self.ids(first) + b"".join([after_space(word[1:]) for word in rest])
+        found = []
+        for line in text.split("\n"):
+            words = line.split(" ")
+            found.append(at_start[words[0]])
+            found.extend(map(after_space, words[1:]))
+            found.append(self.line_break)
+        found.pop()
+        return b"".join(found)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, two bytes each if the vocabulary allows, else four."""
-        split = []
-        for text in texts:
-            if UNEVEN.search(text):
-                first, *rest = WORD_START.split(text)
-                split.append((first, [word[1:] for word in rest]))
-            else:
-                first, *rest = text.split(" ")
-                split.append((first, rest))
-        if len(self.words) > MAX_WORDS:
-            self.words.clear()
-        self.add({word for _, rest in split for word in rest}.difference(self.words))
-        held = self.words.__getitem__
-        return [self.ids(first) + b"".join(map(held, rest)) for first, rest in split]
+        for words in (self.after_space, self.at_start, self.endings):
+            words.make_room()
+        return [self.encode_text(text) for text in texts]
+
+
+class Words(dict):
+    """Ids by word, found out when first asked for. When there are too many, those that
+    aren't asked for again are dropped."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find, self.older = find, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        self[word] = ids = self.find(word) if ids is None else ids
+        return ids
+
+    def make_room(self) -> None:
+        if len(self) > MAX_WORDS:
+            self.older = dict(self)
+            self.clear()
 
 
 def wide(ids: bytes, code: str) -> np.ndarray:
