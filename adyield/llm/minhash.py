@@ -12,7 +12,7 @@ confirmed on the full sets.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +49,12 @@ def shingle_hashes(text: str, shingle_words: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def set_digest(hashes: np.ndarray) -> int:
+    from xxhash import xxh3_64_intdigest
+
+    return int(np.uint64(xxh3_64_intdigest(hashes.tobytes())).astype(np.int64))
+
+
 def signature(hashes: np.ndarray) -> np.ndarray:
     """The low 11 bits of the least value that each of 70 hash functions gives to the
     set, as one number per chunk."""
@@ -70,18 +76,17 @@ def sketch(text: Column, shingle_words: int = 2) -> Column:
     empty one) and ``signature`` of a text; NULL counts as empty."""
     ship_package(SparkSession.active())
 
-    @F.pandas_udf("n_shingles long, set_id long, signature array<long>")
-    def sketches(texts: pd.Series) -> pd.DataFrame:
-        from xxhash import xxh3_64_intdigest
-
-        found = [shingle_hashes(text, shingle_words) for text in texts]
-        digests = np.array([xxh3_64_intdigest(f.tobytes()) for f in found], np.uint64).view(np.int64)
-        sizes = pd.Series([len(f) for f in found], dtype="int64")
-        return pd.DataFrame({
-            "n_shingles": sizes,
-            "set_id": pd.Series(digests, dtype="Int64").where(sizes > 0),
-            "signature": [signature(f) if len(f) else None for f in found],
-        })
+    # Arrow in and out: one text and its shingles are Python objects at a time.
+    @F.arrow_udf("n_shingles long, set_id long, signature array<long>")
+    def sketches(texts: pa.Array) -> pa.Array:
+        sizes, digests, signatures = [], [], []
+        for text in texts:
+            found = shingle_hashes(text.as_py(), shingle_words)
+            sizes.append(len(found))
+            digests.append(set_digest(found) if len(found) else None)
+            signatures.append(signature(found) if len(found) else None)
+        columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(signatures, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "set_id", "signature"])
 
     return sketches(F.coalesce(text, F.lit("")))
 
@@ -90,15 +95,19 @@ def full_set(text: Column, shingle_words: int = 2) -> Column:
     """``set_id`` as in ``sketch`` and the hashes of the whole shingle set."""
     ship_package(SparkSession.active())
 
-    @F.pandas_udf("set_id long, hashes array<long>")
-    def sets(texts: pd.Series) -> pd.DataFrame:
-        from xxhash import xxh3_64_intdigest
-
-        found = [shingle_hashes(text, shingle_words) for text in texts]
-        digests = np.array([xxh3_64_intdigest(f.tobytes()) for f in found], np.uint64).view(np.int64)
-        return pd.DataFrame({"set_id": digests, "hashes": [f.view(np.int64) for f in found]})
-
-    return sets(F.coalesce(text, F.lit("")))
+    @F.arrow_udf("set_id long, hashes array<long>")
+    def sets(texts: pa.Array) -> pa.Array:
+        digests, hashes, ends = [], [np.zeros(0, np.int64)], [0]
+        for text in texts:
+            found = shingle_hashes(text.as_py(), shingle_words)
+            digests.append(set_digest(found))
+            hashes.append(found.view(np.int64))
+            ends.append(ends[-1] + len(found))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(hashes)))
+        return pa.StructArray.from_arrays([pa.array(digests, pa.int64()), lists], ["set_id", "hashes"])
+
+    # Spark would compute it again for each filter on its result if it might repeat it.
+    return sets.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def chunk_keys(signature: Column) -> Column:
