@@ -131,10 +131,11 @@ def close(a: Column, b: Column) -> Column:
     return sum(differing(a[at], b[at]) for at in range(CHUNKS)) <= MAX_DIFFERING
 
 
-def agree(a: Column, b: Column, percent: int) -> Column:
-    """Whether two full sets share at least ``percent`` hundredths of their union."""
+def agree(a: Column, b: Column, percent: int, slack: Column | int = 0) -> Column:
+    """Whether two full sets share at least ``percent`` hundredths of their union, or
+    would if they had ``slack`` more elements in common."""
     # The intersection is written once: Spark computes repeated expressions ahead of the conditions before them.
-    return (100 + percent) * F.size(F.array_intersect(a, b)).cast("long") >= percent * (F.size(a) + F.size(b)).cast("long")
+    return (100 + percent) * (F.size(F.array_intersect(a, b)).cast("long") + slack) >= percent * (F.size(a) + F.size(b)).cast("long")
 
 
 def first_common_key(a: Column, b: Column, chunk: Column, wrong: Column) -> Column:
@@ -165,8 +166,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame, shingle_words: int, percent:
     found = texts.select(full_set(F.col("text"), shingle_words).alias("s")).select("s.*").dropDuplicates(["set_id"])
     full = stored(found.join(sets.select("set_id", "signature"), "set_id"), "shingle-sets")
 
-    def side(name: str) -> DataFrame:
-        return full.select(F.col("set_id").alias(name), F.struct("signature", "hashes").alias(f"of_{name}"))
+    def side(name: str, sets: DataFrame = full) -> DataFrame:
+        return sets.select(F.col("set_id").alias(name), F.struct("signature", "hashes").alias(f"of_{name}"))
 
     near = close(F.col("of_a.signature"), F.col("of_b.signature"))
     same = agree(F.col("of_a.hashes"), F.col("of_b.hashes"), percent)
@@ -181,12 +182,16 @@ def similar_sets(docs: DataFrame, sets: DataFrame, shingle_words: int, percent:
     parts = placed.groupBy(*key, "root").agg(F.count("*").alias("n")).groupBy(*key)
     split = parts.agg(F.max_by("root", "n").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
     open_keys = stored(placed.join(split.drop("parts"), key), "minhash-open-keys")
-    small = open_keys.where("root != largest").select(*key, F.col("set_id").alias("a"), F.col("root").alias("root_a")).join(side("a"), "a")
-    every = open_keys.select(*(F.col(c).alias(f"{c}_b") for c in key), F.col("set_id").alias("b"), F.col("root").alias("root_b")).join(side("b"), "b")
+    # Halves of the hashes make these rows half as large. A few elements of a set may then fall together.
+    halves = full.select("set_id", "signature", F.transform("hashes", lambda x: F.shiftright(x, 32).cast("int")).alias("hashes"))
+    rough = agree(F.col("of_a.hashes"), F.col("of_b.hashes"), percent, 2 + F.size("of_a.hashes") / 1000)
+    small = open_keys.where("root != largest").select(*key, F.col("set_id").alias("a"), F.col("root").alias("root_a")).join(side("a", halves), "a")
+    every = open_keys.select(*(F.col(c).alias(f"{c}_b") for c in key), F.col("set_id").alias("b"), F.col("root").alias("root_b")).join(side("b", halves), "b")
     same_key = (F.col("chunk") == F.col("chunk_b")) & (F.col("wrong") == F.col("wrong_b")) & (F.col("others") == F.col("others_b"))
     roots_differ = F.col("root_a") != F.col("root_b")
     once = first_common_key(F.col("of_a.signature"), F.col("of_b.signature"), F.col("chunk"), F.col("wrong"))
-    across = small.join(every, same_key & roots_differ & near & once & same)
+    across = small.join(every, same_key & roots_differ & near & once & rough)
+    across = across.select("a", "b", "root_a", "root_b").join(side("b"), "b").join(side("a"), "a").where(same)
     merged = connected_components(across.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).select(
         F.col("node").alias("root"), F.col("root").alias("merged")
     )
