@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm.shared import connected_components, ship_package, stored
+from adyield.llm.shared import connected_components, discard, ship_package, stored
 
 CHUNKS, CHUNK_SYMBOLS = 14, 5
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
@@ -182,6 +182,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, shingle_words: int, percent:
     parts = placed.groupBy(*key, "root").agg(F.count("*").alias("n")).groupBy(*key)
     split = parts.agg(F.max_by("root", "n").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
     open_keys = stored(placed.join(split.drop("parts"), key), "minhash-open-keys")
+    discard(met)
     # Halves of the hashes make these rows half as large. A few elements of a set may then fall together.
     halves = full.select("set_id", "signature", F.transform("hashes", lambda x: F.shiftright(x, 32).cast("int")).alias("hashes"))
     rough = agree(F.col("of_a.hashes"), F.col("of_b.hashes"), percent, 2 + F.size("of_a.hashes") / 1000)
@@ -195,6 +196,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, shingle_words: int, percent:
     merged = connected_components(across.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).select(
         F.col("node").alias("root"), F.col("root").alias("merged")
     )
+    discard(full, open_keys)
     known = roots.select("node", "root").union(merged.select("root", "root")).distinct()
     return known.join(merged, "root", "left").select("node", F.coalesce("merged", "root").alias("root"))
 

@@ -6,11 +6,14 @@ import os
 import tempfile
 import zipfile
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.runtime import fresh_folder
+from adyield.runtime import fresh_folder, remove_own
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +39,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     outlives lost executors and is computed once however often it is read."""
     path = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes tables that ``stored`` wrote and that nothing reads any more."""
+    for table in tables:
+        remove_own(table.sparkSession, _folders.pop(table))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
