@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import fill_missing, onet_detail, onet_major, onet_prefix, to_double
-from adyield.operators import approx, dimension, outlook, prepare, quality, reports
+from adyield.operators import approx, dimension, outlook, prepare, quality, reports, spending
 from adyield.plans.features import feature_extract
 from adyield.sources.schemas import PRESPLIT_COLUMNS
 from adyield.sources.tables import read_table
@@ -212,3 +212,23 @@ def restated_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spend_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client days whose spend leaves its usual level for the weekday."""
     return outlook.spend_anomalies(_events(spark, tables_dir))
+
+
+def board_start_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many paid applications an ad gains by starting on a further job board."""
+    return spending.board_start_effect(_events(spark, tables_dir), read_table(spark, tables_dir, "job_listings"))
+
+
+def smoothed_cpa(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost per application of each client on each board, steady where applications are few."""
+    return spending.smoothed_cpa(_events(spark, tables_dir))
+
+
+def ad_pauses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each ad ran or paused."""
+    return spending.ad_pauses(_events(spark, tables_dir))
+
+
+def spend_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend by client, board and month with all subtotals."""
+    return spending.spend_cube(_events(spark, tables_dir))
