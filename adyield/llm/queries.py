@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adyield.llm import (
-    exact_dedup, fill_in_middle, licences, minhash, mixing, sampled_pieces, sharding, simhash, token_counts, token_files, toxicity,
+    exact_dedup, fill_in_middle, licences, linked_shards, minhash, mixing, sampled_pieces, sharding, simhash, token_counts, token_files, toxicity,
     vector_codes,
 )
-from adyield.llm.shared import documents
+from adyield.llm.shared import documents, stored
 from adyield.runtime import fresh_folder
 
 END_OF_TEXT = 2
@@ -69,6 +69,19 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_documents(documents(spark, tables_dir), shards=40)
 
 
+def near_copy_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """40 shards of equal size that hold near copies together, so that each can be cleaned alone.
+
+    One row per ``doc_id``: ``doc_id, size, component_id, shard``.
+    """
+    docs = documents(spark, tables_dir)
+    groups = near_copies(spark, tables_dir).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    groups = stored(groups, "near-copy-groups")
+    nodes = docs.groupBy(F.col("doc_id").alias("node")).agg(F.sum(sharding.stored_size(F.col("text"))).alias("size"))
+    placed, _ = linked_shards.shard_linked(nodes, groups.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")), shards=40)
+    return placed.join(groups, placed["node"].eqNullSafe(groups["doc_id"])).select("doc_id", "size", "component_id", "shard")
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for each document, learnt from the ``labels`` table."""
     labels = spark.read.parquet(os.path.join(tables_dir, "labels.parquet"))
