@@ -164,7 +164,8 @@ def deduplicated_events(events: DataFrame) -> DataFrame:
     Deliveries of the same time are compared column by column in
     ``DELIVERY_ORDER``, NULL lowest, and the greatest row stays.
     """
-    latest = events.groupBy("event_id").agg(F.max(F.struct(*DELIVERY_ORDER)).alias("row"))
+    # Nearly all ids are unique, so merging rows before the shuffle would only sort them once more.
+    latest = events.repartition("event_id").groupBy("event_id").agg(F.max(F.struct(*DELIVERY_ORDER)).alias("row"))
     return latest.select(*(c if c == "event_id" else f"row.{c}" for c in events.columns))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adyield.functions.columns import COST_SCALE, epoch_micros, major_group, ratio, utc_day, utc_month
 from adyield.operators.rollup import AD_KEY, GROUP_KEY, collapse_listings, kept_cpa_events
+from adyield.runtime import shared_root
 
 MICROS_PER_HOUR = 3600 * 1_000_000
 
@@ -67,6 +68,7 @@ def client_performance(events: DataFrame) -> DataFrame:
 
 def client_source_spend(events: DataFrame) -> DataFrame:
     """Per (client, source): totals plus the source's share of the client's spend."""
+    shared_root(events.sparkSession)
     kept = kept_cpa_events(events)
     out = kept.groupBy("clientid", "source").agg(
         F.count(F.lit(1)).alias("events"),
@@ -74,7 +76,7 @@ def client_source_spend(events: DataFrame) -> DataFrame:
         F.sum("applicationspaid").alias("applications"),
         _spend().alias("spend"),
         F.sum("billable_cost").alias("cost"),
-    )
+    ).checkpoint()  # small, and read twice; the log isn't
     # Whole-number costs, so that refunds which cancel a client's spend leave a total of exactly 0.
     clients = out.groupBy(F.col("clientid").alias("client")).agg(F.sum("cost").alias("client_cost"))
     joined = out.join(clients, out["clientid"].eqNullSafe(clients["client"]))

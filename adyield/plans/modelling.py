@@ -436,8 +436,13 @@ def _with_folds(df: DataFrame, num_folds: int, seed: int) -> DataFrame:
     return df.withColumn("_fold", prepare.keyed_fold(AD_KEY, num_folds, seed))
 
 
-def _spend_search(spark, tables_dir, num_folds=3, seed=SEED, metric="rmse"):
-    df = _with_folds(_with_sets(prepared_spend_extract(read_table(spark, tables_dir, "spend_extract")), SPEND_FEATURE_SETS), num_folds, seed)
+def _spend_search_table(spark, tables_dir, num_folds=3, seed=SEED):
+    used = sorted({c for cols in SPEND_FEATURE_SETS.values() for c in cols})
+    df = _model_columns(prepared_spend_extract(read_table(spark, tables_dir, "spend_extract")), "applications", used)
+    return _persist(_with_folds(_with_sets(df, SPEND_FEATURE_SETS), num_folds, seed))
+
+
+def _spend_search(df, num_folds=3, metric="rmse"):
     est = models.least_squares("applications")
     candidates = [(k, r) for k in SPEND_FEATURE_SETS for r in REG_PARAMS]
     maps = tuning.param_grid(
@@ -446,12 +451,16 @@ def _spend_search(spark, tables_dir, num_folds=3, seed=SEED, metric="rmse"):
     scores = tuning.cross_validated_scores(
         df, est, maps, "applications", "_fold", num_folds, feature_columns=_set_columns(SPEND_FEATURE_SETS), metric=metric
     )
-    return df, est, candidates, maps, scores
+    return est, candidates, maps, scores
 
 
 def glm_tuned_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (feature set, penalty) candidate with its mean 3-fold RMSE and rank."""
-    _, _, candidates, _, scores = _spend_search(spark, tables_dir)
+    df = _spend_search_table(spark, tables_dir)
+    try:
+        _, candidates, _, scores = _spend_search(df)
+    finally:
+        df.unpersist()
     ranks = tuning.rank_best(scores)
     rows = [(k, float(r), s, rk) for (k, r), s, rk in zip(candidates, scores, ranks)]
     return spark.createDataFrame(rows, "feature_set bigint, reg_param double, mean_rmse double, rank bigint")
@@ -460,12 +469,16 @@ def glm_tuned_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def glm_tuned(spark: SparkSession, tables_dir: str, seed: int = SEED, metric: str = "rmse") -> DataFrame:
     """Picks the best candidate by the cross-validated ``metric`` (``rmse``, ``mae`` or
     ``r2``), refits it on all rows and gates it on a 30% sample."""
-    df, est, candidates, maps, scores = _spend_search(spark, tables_dir, seed=seed, metric=metric)
-    best = tuning.rank_best(scores, metric).index(1)
-    model = est.copy(maps[best]).fit(df)
-    _, sample = prepare.split_by_key(df, AD_KEY, seed)
-    pred = model.transform(sample).withColumn("prediction", clamp_count("prediction"))
-    m = evaluate.regression_metrics(pred, "applications").first()
+    df = _spend_search_table(spark, tables_dir, seed=seed)
+    try:
+        est, candidates, maps, scores = _spend_search(df, metric=metric)
+        best = tuning.rank_best(scores, metric).index(1)
+        model = est.copy(maps[best]).fit(df)
+        _, sample = prepare.split_by_key(df, AD_KEY, seed)
+        pred = model.transform(sample).withColumn("prediction", clamp_count("prediction"))
+        m = evaluate.regression_metrics(pred, "applications").first()
+    finally:
+        df.unpersist()
     k, reg = candidates[best]
     r2 = m["r2"]
     return spark.createDataFrame(
