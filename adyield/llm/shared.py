@@ -1,17 +1,14 @@
-"""Written intermediate tables, package shipping and connected components."""
+"""Written intermediate tables and connected components."""
 
 from __future__ import annotations
 
 import os
-import tempfile
-import zipfile
-from pathlib import Path
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.runtime import fresh_folder, remove_own
+from adyield.runtime import fresh_folder, remove_own, ship_package
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -20,20 +17,6 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Sends this package to the executors, once per application, so that their
-    Python workers can import it without an installed copy."""
-    context, package = spark.sparkContext, Path(__file__).resolve().parent.parent
-    if getattr(context, "_adyield_shipped", False):
-        return
-    archive = os.path.join(tempfile.mkdtemp(prefix="adyield-package-"), "adyield_package.zip")
-    with zipfile.ZipFile(archive, "w") as out:
-        for source in sorted(package.rglob("*.py")):
-            out.write(source, source.relative_to(package.parent))
-    context.addPyFile(archive)
-    context._adyield_shipped = True
-
-
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` to the shared folder and reads it back: a lineage cut that
     outlives lost executors and is computed once however often it is read."""

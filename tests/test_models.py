@@ -150,6 +150,41 @@ def test_failed_candidates_are_kept_unranked(spark):
     assert tuning.rank_best(scores) == [1, None]
 
 
+def test_models_fitted_side_by_side_equal_single_fits(spark):
+    from adyield.operators import models
+
+    df = spark.createDataFrame(
+        [(i % 7 + 0.5, float(i * i % 11), float(1 + (i % 7) * 2 + i % 3), i % 3) for i in range(90)],
+        "a double, b double, y double, fold int",
+    )
+    data = models.assemble(df, ["a", "b"]).coalesce(2).cache()
+    est = models.glm("y")
+    maps = [
+        {est.family: family, est.link: link, est.regParam: reg, est.maxIter: cap}
+        for family, link in modelling.FAMILY_LINKS
+        for reg in (0.0, 0.3)
+        for cap in (1, 4)
+    ]
+
+    def last_job():
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=0)
+
+    single = tuning.cross_validated_scores(data, est, maps, "y", "fold", 3)
+    before = last_job()
+    together = tuning.cross_validated_scores(data, est, maps, "y", "fold", 3, feature_columns={"features": ["a", "b"]})
+    assert last_job() - before < len(maps)  # jobs follow the iterations, not candidates times folds
+    assert np.allclose(together, single, rtol=1e-6)
+    for metric in ("mae", "r2"):
+        some = tuning.cross_validated_scores(data, est, maps[:2], "y", "fold", 3, metric=metric)
+        assert np.allclose(
+            tuning.cross_validated_scores(
+                data, est, maps[:2], "y", "fold", 3, feature_columns={"features": ["a", "b"]}, metric=metric
+            ),
+            some,
+        )
+    data.unpersist()
+
+
 def test_label_distribution_laws(spark, sf001):
     from adyield.plans import reports
 
