@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adyield.operators import prepare, tuning
+from adyield.operators import models, prepare, tuning
 from adyield.plans import modelling, modelling_sql
 from adyield.sources.tables import read_table
 from compare import duck, rows_match
@@ -224,3 +224,29 @@ def test_holdout_predictions_reproduce_holdout_metrics(spark, sf001):
     assert m.rows == h.test_rows
     assert math.isclose(m.rmse, h.rmse) and math.isclose(m.r2, h.r2)
     assert rows.filter("prediction < 0 OR prediction != floor(prediction)").count() == 0
+
+
+def test_forest_search_deals_a_single_partition_over_the_cores(spark, monkeypatch):
+    rows = spark.range(0, 900, 1, 1).selectExpr("id % 3 AS fold", "double(id % 7) AS x", "double(id % 7 > 3) AS label")
+    df = models.assemble(rows, ["x"])
+    fitted, scored = [], []
+    fit_all, metric_values = tuning._fit_all, tuning.metric_values
+
+    def fit(estimator, train, *rest):
+        fitted.append([len(part) for part in train.select("x").rdd.glom().collect()])
+        return fit_all(estimator, train, *rest)
+
+    def score(valid, *rest):
+        scored.append([len(part) for part in valid.select("x").rdd.glom().collect()])
+        return metric_values(valid, *rest)
+
+    monkeypatch.setattr(tuning, "_fit_all", fit)
+    monkeypatch.setattr(tuning, "metric_values", score)
+    monkeypatch.setattr(tuning, "FIT_ROWS", 200)
+    forest = models.forest_classifier("label", num_trees=3)
+    assert tuning.cross_validated_scores(df, forest, [{}], "label", "fold", 3) == [0.0]
+    assert [(len(parts), sum(parts)) for parts in fitted] == [(3, 600)] * 3
+    assert all(max(parts) <= 210 for parts in fitted)
+    cores = spark.sparkContext.defaultParallelism
+    assert [(len(parts), sum(parts)) for parts in scored] == [(cores, 300)] * 3
+    assert all(max(parts) < 100 for parts in scored)
